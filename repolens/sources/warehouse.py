@@ -68,17 +68,23 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite", so
     return path
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> str:
-    """Write several tables to a fresh folder, then mark the folder committed."""
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, commit: bool = True) -> str:
+    """Write several tables to a fresh folder, then (unless ``commit=False``) mark it committed."""
     layout = {"commits": ["repo_id", "committed_at"], "languages": ["repo_id"]}
     for name, df in tables.items():
         write_table(df, root, name, sort_by=layout.get(name))
-    spark.createDataFrame([(sorted(tables),)], "tables array<string>").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{root.rstrip('/')}/{COMMIT_MARKER}")
+    if commit:
+        mark_committed(spark, root, sorted(tables))
     return root
 
 
+def mark_committed(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Write the marker that declares the folder's tables complete; always the last write."""
+    spark.createDataFrame([(names,)], "tables array<string>").coalesce(1).write.mode("overwrite").json(
+        f"{root.rstrip('/')}/{COMMIT_MARKER}"
+    )
+
+
 def is_committed(spark: SparkSession, root: str) -> bool:
     """True when ``root`` holds a completely written warehouse version."""
     try:
