@@ -173,3 +173,159 @@ def parsed_contributors(rows):
                             avatar_url=e.get("avatar_url"), profile_url=e.get("html_url"),
                             type=e["type"] if "type" in e else "User"))
     return out
+
+
+# ---------------------------------------------------------------- merges, by hand
+
+
+def capped_commits(rows, max_commits=1000):
+    out = []
+    by_run = defaultdict(list)
+    for c in parsed_commits(rows):
+        by_run[c["run_id"]].append(c)
+    for run, cs in by_run.items():
+        out.extend(sorted(cs, key=lambda c: (c["page"], c["pos"]))[:max_commits])
+    return out
+
+
+def parsed_repositories(rows):
+    out = []
+    for r, i in accepted(rows):
+        if r["endpoint"] == "repository":
+            d = load(r["body"])
+            out.append(dict(run_id=r["run_id"], id=d["id"], name=d["name"], full_name=d["full_name"],
+                            description=d.get("description"), url=d["html_url"], stars=d["stargazers_count"],
+                            forks=d["forks_count"], open_issues=d["open_issues_count"],
+                            default_branch=d["default_branch"], created_at=parse_instant(d["created_at"]),
+                            updated_at=parse_instant(d["updated_at"]), fetched_at=r["fetched_at"]))
+    return out
+
+
+def parsed_languages(rows):
+    out = []
+    for r, i in accepted(rows):
+        if r["endpoint"] == "languages":
+            for k, v in load(r["body"]).items():
+                out.append(dict(run_id=r["run_id"], repo_id=i["run_repo_id"], language=k, bytes=v))
+    return out
+
+
+def merge_contributors(stored, parsed):
+    table = {c["id"]: dict(c) for c in stored}
+    for c in sorted(parsed, key=lambda c: (c["run_id"], c["page"], c["pos"])):
+        if c["id"] in table:
+            table[c["id"]].update(login=c["login"], avatar_url=c["avatar_url"], profile_url=c["profile_url"])
+        else:
+            table[c["id"]] = dict(id=c["id"], login=c["login"], avatar_url=c["avatar_url"],
+                                  profile_url=c["profile_url"], type=c["type"])
+    return table
+
+
+def resolve(capped, people):
+    lookup = {}
+    for c in people.values():
+        if c["login"] is not None:
+            lookup[c["login"]] = max(lookup.get(c["login"], c["id"]), c["id"])
+    return [dict(c, contributor_id=lookup.get(c["author_login"]) if c["author_login"] is not None else None)
+            for c in capped]
+
+
+def new_commits(stored_shas, resolved_rows, run_ts):
+    firsts = {}
+    for c in sorted(resolved_rows, key=lambda c: (c["run_id"], c["page"], c["pos"])):
+        firsts.setdefault(c["sha"], c)
+    return {sha: dict(sha=sha, repo_id=c["repo_id"], contributor_id=c["contributor_id"],
+                      author_name=c["author_name"], author_email=c["author_email"], message=c["message"],
+                      committed_at=c["committed_at"], inserted_at=run_ts, run_id=c["run_id"])
+            for sha, c in firsts.items() if sha not in stored_shas}
+
+
+def merge_repositories(stored, parsed, run_ts_of):
+    table = {r["id"]: dict(r) for r in stored}
+    for p in sorted(parsed, key=lambda p: p["run_id"]):
+        upd = dict(stars=p["stars"], forks=p["forks"], open_issues=p["open_issues"], updated_at=p["updated_at"],
+                   last_synced_at=run_ts_of(p))
+        if p["id"] in table:
+            table[p["id"]].update(upd)
+        else:
+            table[p["id"]] = dict(id=p["id"], name=p["name"], full_name=p["full_name"],
+                                  description=p["description"], url=p["url"],
+                                  default_branch=p["default_branch"], created_at=p["created_at"], **upd)
+    return table
+
+
+def merge_languages(stored, parsed):
+    table = {(r["repo_id"], r["language"]): dict(r) for r in stored}
+    top = max([r["id"] for r in stored], default=0)
+    fresh = set()
+    for p in sorted(parsed, key=lambda p: p["run_id"]):
+        key = (p["repo_id"], p["language"])
+        if key in table:
+            table[key]["bytes"] = p["bytes"]
+        else:
+            table[key] = dict(id=None, repo_id=key[0], language=key[1], bytes=p["bytes"])
+            fresh.add(key)
+    for key in sorted(fresh, key=lambda k: (k[0], k[1].encode("utf-8"))):
+        top += 1
+        table[key]["id"] = top
+    return table
+
+
+def refresh_summary(summary, people, stored_commits, inserted):
+    table = {s["contributor_id"]: dict(s) for s in summary}
+    touched = {c["contributor_id"] for c in inserted.values() if c["contributor_id"] is not None}
+    touched &= set(people)
+    counts = defaultdict(set)
+    for c in list(stored_commits) + list(inserted.values()):
+        if c["contributor_id"] in touched:
+            counts[c["contributor_id"]].add(c["sha"])
+    for cid in touched:
+        if cid in table:
+            table[cid]["total_commits"] = len(counts[cid])
+        else:
+            table[cid] = dict(contributor_id=cid, login=people[cid]["login"], total_commits=len(counts[cid]))
+    return table
+
+
+def sync_batch(tables, rows, run_ts, max_commits=1000, run_ts_of=None):
+    """One batch over ``rows`` applied to ``tables`` (dict of lists of dicts); returns new tables and rows."""
+    run_ts_of = run_ts_of or (lambda p: run_ts)
+    people = merge_contributors(tables["contributors"], parsed_contributors(rows))
+    capped = capped_commits(rows, max_commits)
+    res = resolve(capped, people)
+    stored = {c["sha"] for c in tables["commits"]}
+    inserted = new_commits(stored, res, run_ts)
+    repos = merge_repositories(tables["repositories"], parsed_repositories(rows), run_ts_of)
+    for c in inserted.values():
+        if c["repo_id"] in repos:
+            repos[c["repo_id"]]["last_synced_at"] = run_ts
+    summary = refresh_summary(tables["contributor_summary"], people, tables["commits"], inserted)
+    langs = merge_languages(tables["languages"], parsed_languages(rows))
+    top = max([r["id"] for r in tables["sync_log"]], default=0)
+    log = []
+    acc = accepted(rows)
+    runs = sorted({r["run_id"] for r, i in acc})
+    for run in runs:
+        top += 1
+        repo_id = next(i["run_repo_id"] for r, i in acc if r["run_id"] == run)
+        contributors_n = sum(i["elements"] for r, i in acc if r["run_id"] == run and r["endpoint"] == "contributors")
+        log.append(dict(id=top, repo_id=repo_id, synced_at=run_ts, contributors_fetched=contributors_n,
+                        commits_fetched=sum(1 for c in capped if c["run_id"] == run)))
+    new = dict(repositories=list(repos.values()), contributors=list(people.values()),
+               commits=list(tables["commits"]) + [{k: v for k, v in c.items() if k != "run_id"}
+                                                   for c in inserted.values()],
+               languages=list(langs.values()), sync_log=list(tables["sync_log"]) + log,
+               contributor_summary=list(summary.values()))
+    return new, inserted, log, res
+
+
+def replay_runs(tables, rows, max_commits=1000):
+    """Apply each accepted run alone, in run_id order, at its repository fetch time."""
+    acc = accepted(rows)
+    run_ts = {r["run_id"]: r["fetched_at"] for r, i in acc if r["endpoint"] == "repository"}
+    appended = {}
+    for run in sorted(run_ts):
+        mine = [r for r in rows if r["run_id"] == run]
+        tables, inserted, log, res = sync_batch(tables, mine, run_ts[run], max_commits)
+        appended.update(inserted)
+    return tables, appended
