@@ -277,18 +277,16 @@ def upsert_languages(
 # ---------------------------------------------------------------- sync log
 
 
-def append_sync_log(
-    sync_log: DataFrame,
-    accepted: DataFrame,
-    capped: DataFrame,
-    run_ts: datetime | str | Column | None,
-    run_repo: DataFrame,
+def sync_log_rows(
+    accepted: DataFrame, capped: DataFrame, run_ts: datetime | str | Column | None, run_repo: DataFrame
 ) -> DataFrame:
-    """One sync_log row per accepted run, counting rows fetched rather than stored.
+    """(run_id, repo_id, synced_at, commits_fetched, contributors_fetched) per accepted run.
 
-    ``run_repo`` maps run_id to the repository id of its body (and, when
-    ``run_ts`` is None, to the run's own ``run_ts``). Ids continue after the
-    stored maximum in run_id order.
+    Counts are rows fetched: contributor elements of accepted pages
+    (anonymous ones included) and capped commit rows (repeats and already
+    stored commits included); a step that fetched nothing gives 0.
+    ``run_repo`` maps run_id to the repository id of its body and, when
+    ``run_ts`` is None, to the run's own ``run_ts``.
     """
     contributors = (
         accepted.where(F.col("endpoint") == "contributors")
@@ -296,7 +294,7 @@ def append_sync_log(
         .agg(F.sum("elements").alias("contributors_fetched"))
     )
     commits = capped.groupBy("run_id").agg(F.count(F.lit(1)).alias("commits_fetched"))
-    rows = (
+    return (
         run_repo.join(contributors, "run_id", "left")
         .join(commits, "run_id", "left")
         .select(
@@ -307,6 +305,17 @@ def append_sync_log(
             F.coalesce("contributors_fetched", F.lit(0)).cast("int").alias("contributors_fetched"),
         )
     )
+
+
+def append_sync_log(
+    sync_log: DataFrame,
+    accepted: DataFrame,
+    capped: DataFrame,
+    run_ts: datetime | str | Column | None,
+    run_repo: DataFrame,
+) -> DataFrame:
+    """One sync_log row per accepted run, ids continuing after the stored maximum in run_id order."""
+    rows = sync_log_rows(accepted, capped, run_ts, run_repo)
     start = F.coalesce(sync_log.agg(F.max("id")).scalar(), F.lit(0))
     return consecutive_ids(rows, ["run_id"], start).select(
         "id", "repo_id", "synced_at", "commits_fetched", "contributors_fetched"
