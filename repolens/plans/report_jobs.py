@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repolens.operators import approx
 from repolens.operators import dashboard as dash
 from repolens.operators import repo_reports as rr
 from repolens.operators import reports as rep
@@ -109,3 +110,15 @@ def summary_json(spark: SparkSession, root: str) -> DataFrame:
 
 def contributors_json(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return dash.contributors_json(*_t(spark, root, "contributors", "commits"), n=n)
+
+
+def approx_monthly_active_contributors(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_active_contributors(*_t(spark, root, "commits"))
+
+
+def approx_repo_contributor_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_repo_contributor_counts(*_t(spark, root, "commits"))
+
+
+def approx_top_contributor_ids(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    return approx.approx_top_contributor_ids(*_t(spark, root, "commits"), share=share)
