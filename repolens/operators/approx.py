@@ -19,6 +19,10 @@ from repolens.operators.commits import unique_commits
 #: deviations); small groups are counted exactly by the sketch's sparse mode.
 SKETCH_RSD = 0.01
 
+#: Relative standard deviation of the total-commits estimate behind the
+#: heavy-hitter cut; the cut tolerates a 20% error.
+TOTAL_RSD = 0.05
+
 
 def approx_monthly_active_contributors(commits: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """Per UTC month: exact distinct commits and an estimate of distinct contributors."""
@@ -55,15 +59,18 @@ def approx_top_contributor_ids(commits: DataFrame, share: float = 0.01) -> DataF
     distinct commit, a bound on the broadcast. Only the candidates' rows are
     de-duplicated by sha to count their commits exactly, so the reported
     ``est_commits`` equals the exact count. The total N of distinct commits
-    is a sketch estimate; the cut at ``0.75 * share * N`` keeps every group
-    with ``share * N`` commits and no group below ``share * N / 2``.
+    is a coarse sketch estimate (within 20% at four standard deviations);
+    the cut at ``0.75 * share * N_est`` then keeps every group with
+    ``share * N`` commits and no group below ``share * N / 2``. Candidates
+    are the groups whose row count (never below their commit count) reaches
+    the same cut.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be in (0, 1], got {share}")
     keyed = commits.select("sha", "contributor_id")
-    total = keyed.agg(F.approx_count_distinct("sha", 0.005)).scalar()
+    cut = F.lit(0.75 * share) * keyed.agg(F.approx_count_distinct("sha", TOTAL_RSD)).scalar()
     rows = keyed.groupBy("contributor_id").agg(F.count(F.lit(1)).alias("_rows"))
-    candidates = rows.where(F.col("_rows") >= F.lit(0.5 * share * 0.98) * total).select("contributor_id")
+    candidates = rows.where(F.col("_rows") >= cut).select("contributor_id")
     exact = (
         keyed.join(
             F.broadcast(candidates),
@@ -74,4 +81,4 @@ def approx_top_contributor_ids(commits: DataFrame, share: float = 0.01) -> DataF
         .groupBy("contributor_id")
         .agg(F.count(F.lit(1)).alias("est_commits"))
     )
-    return exact.where(F.col("est_commits") >= F.lit(0.75 * share) * total)
+    return exact.where(F.col("est_commits") >= cut)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolens.operators.commits import unique_commits
-from repolens.schemas import FOREIGN_KEYS, MAX_LENGTH, REQUIRED, UNIQUE_KEYS, WAREHOUSE
+from repolens.schemas import DEFAULTS, FOREIGN_KEYS, MAX_LENGTH, REQUIRED, UNIQUE_KEYS, WAREHOUSE
 
 Tables = Mapping[str, DataFrame]
 
@@ -25,6 +25,26 @@ def _key_text(df: DataFrame, name: str):
     return F.col(first).cast("string")
 
 
+def apply_defaults(df: DataFrame, name: str, run_ts) -> DataFrame:
+    """Complete ``df`` to table ``name``'s columns, giving omitted columns their defaults.
+
+    Only columns absent from ``df`` are filled (counts and bytes 0, type
+    'User', audit times ``run_ts``); a column that is present keeps its NULLs.
+    Omitted columns without a default are NULL.
+    """
+    from repolens.operators.merge import ts_literal
+
+    cols = []
+    for field in WAREHOUSE[name].fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            continue
+        default = DEFAULTS[name].get(field.name)
+        value = ts_literal(run_ts) if default == "now" else F.lit(default)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def check_columns(tables: Tables) -> DataFrame:
     """(table, rule, key) for NULLs in required columns and strings over their length limit.
 

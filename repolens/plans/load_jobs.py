@@ -22,7 +22,8 @@ from repolens.sources.warehouse import load_tables, scan_table, table_path, writ
 
 
 def _landing(spark: SparkSession, root: str) -> Landing:
-    return open_landing(spark, table_path(root, "api_responses"))
+    """The judged landing, checkpointed once so every branch of a job reads it without re-parsing."""
+    return open_landing(spark, table_path(root, "api_responses"), materialize=True)
 
 
 def _out(spark: SparkSession, out_root: str | None, label: str) -> str:
@@ -75,7 +76,8 @@ def cap_commits(spark: SparkSession, root: str, max_commits: int = 1000) -> Data
 
 
 def _merged_contributors(spark: SparkSession, root: str, batch: Landing) -> DataFrame:
-    return merge.upsert_contributors(scan_table(spark, root, "contributors"), batch.contributors())
+    """Contributors merged with the whole landing, checkpointed: several branches read them."""
+    return merge.upsert_contributors(scan_table(spark, root, "contributors"), batch.contributors()).checkpoint()
 
 
 def resolve_authors(spark: SparkSession, root: str) -> DataFrame:

@@ -167,3 +167,15 @@ REPOSITORY_FIELDS = (
     "created_at",
     "updated_at",
 )
+
+#: Values given to columns a writer omits (an explicit NULL stays NULL).
+#: "now" stands for the load's run timestamp.
+DEFAULTS = {
+    "repositories": {"stars": 0, "forks": 0, "open_issues": 0, "created_at": "now", "updated_at": "now",
+                     "last_synced_at": "now"},
+    "contributors": {"type": "User"},
+    "commits": {"inserted_at": "now"},
+    "languages": {"bytes": 0},
+    "sync_log": {"synced_at": "now", "commits_fetched": 0, "contributors_fetched": 0},
+    "contributor_summary": {"total_commits": 0},
+}
