@@ -30,8 +30,9 @@ def repo_contributor_shares(contributors: DataFrame, commits: DataFrame) -> Data
         )
     )
     people = contributors.select(F.col("id").alias("contributor_id"), "login")
-    joined = per.join(people, "contributor_id")
-    repo_total = F.sum("total_commits").over(Window.partitionBy("repo_id"))
+    joined = per.join(people, "contributor_id").withColumn(
+        "_repo_total", F.sum("total_commits").over(Window.partitionBy("repo_id"))
+    )
     return joined.select(
         "repo_id",
         "contributor_id",
@@ -39,7 +40,7 @@ def repo_contributor_shares(contributors: DataFrame, commits: DataFrame) -> Data
         "total_commits",
         "first_commit",
         "latest_commit",
-        percent_of(F.col("total_commits"), repo_total).alias("commit_percentage"),
+        percent_of("total_commits", "_repo_total").alias("commit_percentage"),
     )
 
 
@@ -84,10 +85,8 @@ GROUP BY 1, 2
 
 def repo_language_breakdown(languages: DataFrame) -> DataFrame:
     """Each language row with its share of its repository's stored bytes."""
-    repo_total = F.sum("bytes").over(Window.partitionBy("repo_id"))
-    return languages.select(
-        "repo_id", "language", "bytes", percent_of(F.col("bytes"), repo_total).alias("percentage")
-    )
+    with_total = languages.withColumn("_repo_total", F.sum("bytes").over(Window.partitionBy("repo_id")))
+    return with_total.select("repo_id", "language", "bytes", percent_of("bytes", "_repo_total").alias("percentage"))
 
 
 REPO_LANGUAGE_BREAKDOWN_SQL = """

@@ -59,14 +59,15 @@ def contributor_shares(contributors: DataFrame, commits: DataFrame) -> DataFrame
     """
     people = contributors.select(F.col("id").alias("contributor_id"), "login", "profile_url")
     ranked = _per_contributor(commits).join(people, "contributor_id")
-    total = ranked.agg(F.sum("total_commits")).scalar()
-    return ranked.select(
+    # Projected once so the subquery runs once, however often the ratio reads it.
+    with_total = ranked.withColumn("_total", ranked.agg(F.sum("total_commits")).scalar())
+    return with_total.select(
         "login",
         "profile_url",
         "total_commits",
         "first_commit",
         "latest_commit",
-        percent_of(F.col("total_commits"), total).alias("commit_percentage"),
+        percent_of("total_commits", "_total").alias("commit_percentage"),
     ).orderBy(F.desc("total_commits"), F.asc("login"), F.asc("profile_url"))
 
 
@@ -133,9 +134,9 @@ GROUP BY 1 ORDER BY 1 DESC
 
 def language_breakdown(languages: DataFrame) -> DataFrame:
     """Every language row with its share of all stored bytes, largest first (NULL first)."""
-    total = languages.agg(F.sum("bytes")).scalar()
-    return languages.select(
-        "language", "bytes", percent_of(F.col("bytes"), total).alias("percentage"), "repo_id"
+    with_total = languages.withColumn("_total", languages.agg(F.sum("bytes")).scalar())
+    return with_total.select(
+        "language", "bytes", percent_of("bytes", "_total").alias("percentage"), "repo_id"
     ).orderBy(F.desc_nulls_first("bytes"), F.asc("language"), F.asc("repo_id")).drop("repo_id")
 
 
