@@ -6,8 +6,10 @@ the warehouse as the earlier runs left it, but computes that replay as set
 operations over all runs at once (an author resolves against the login each
 contributor id had *as of* the commit's run).
 
-Both write a complete new warehouse folder and mark it committed last, so a
-failure leaves the input warehouse and any earlier output untouched. The
+Both write the next version of the warehouse (see
+:mod:`repolens.sources.warehouse`): merged tables are rewritten, commits and
+the sync log gain one part holding only their new rows, and the version's
+manifest is written last, so a failure leaves every table as it was. The
 landed batch is checkpointed once into the cluster's checkpoint folder
 after its pages are judged, and the new commit rows are checkpointed before
 anything derived from them is written: re-reading them lazily after the
@@ -27,7 +29,7 @@ from repolens.operators.merge import ts_literal
 from repolens.schemas import WAREHOUSE
 from repolens.session import use_utc
 from repolens.sources import landing as land
-from repolens.sources.warehouse import conform, load_tables, mark_committed, write_table, write_tables
+from repolens.sources.warehouse import load_tables, manifest, table_parts, write_version
 
 #: Run timestamp used when a caller gives none (the landing ends 2026-12-31).
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
@@ -158,19 +160,49 @@ def sync_landed_runs(
     batch = open_landing(spark, landing_path, materialize=True)
     result = merge_batch(tables, batch, run_ts, max_commits, materialize=True)
     statuses = {name: df.checkpoint() for name, df in result.statuses.items()}
-    inserted = {"commits": result.new_commits.count(), "sync_log": result.new_sync_log.count()}
+    log_rows = result.new_sync_log.checkpoint()
+    inserted = {"commits": result.new_commits.count(), "sync_log": log_rows.count()}
     new_tables = dict(result.tables)
     for name, df in statuses.items():
         new_tables[name] = df.drop("_status")
-    write_tables(spark, new_tables, out_root, commit=False)
-    land.quarantine_bad_responses(batch.raw).write.mode("overwrite").parquet(f"{out_root}/quarantine.parquet")
-    written = load_tables(spark, out_root)
-    integrity.warehouse_integrity_audit(written).write.mode("overwrite").parquet(f"{out_root}/integrity_audit.parquet")
     report = _report(spark, statuses, inserted)
-    mark_committed(spark, out_root, sorted(new_tables))
+    commit_version(
+        spark,
+        warehouse_root,
+        out_root,
+        {name: new_tables[name] for name in statuses},
+        {"commits": result.new_commits, "sync_log": log_rows},
+        {
+            "quarantine": land.quarantine_bad_responses(batch.raw),
+            "integrity_audit": integrity.warehouse_integrity_audit(
+                {**new_tables, "sync_log": tables["sync_log"].unionByName(log_rows)}
+            ),
+        },
+    )
     return report
 
 
+def commit_version(
+    spark: SparkSession,
+    warehouse_root: str,
+    out_root: str,
+    rewritten: dict[str, DataFrame],
+    appended_rows: dict[str, DataFrame],
+    side_outputs: dict[str, DataFrame],
+) -> int:
+    """Write the next version of the warehouse into ``out_root`` and commit it.
+
+    Appended tables keep the input warehouse's parts by reference and add
+    only their new rows. ``out_root`` may be the input warehouse itself (the
+    load then adds a version in place) or a new folder; the input is never
+    modified either way.
+    """
+    if warehouse_root.rstrip("/") != out_root.rstrip("/") and manifest(spark, out_root) is not None:
+        raise ValueError(f"{out_root} already holds a different warehouse")
+    appended = {name: (table_parts(spark, warehouse_root, name), rows) for name, rows in appended_rows.items()}
+    return write_version(spark, out_root, rewritten, appended, side_outputs)
+
+
 # ---------------------------------------------------------------- run-ordered replay
 
 
@@ -270,11 +302,14 @@ def rebuild_warehouse_from_landing(
     tables = load_tables(spark, warehouse_root)
     batch = open_landing(spark, landing_path, materialize=True)
     result = replay_landing(tables, batch, max_commits, materialize=True)
-    write_tables(spark, result.tables, out_root)
+    statuses = {name: df.checkpoint().drop("_status") for name, df in result.statuses.items()}
+    new_commits = result.new_commits.select(*WAREHOUSE["commits"].fieldNames())
+    commit_version(
+        spark,
+        warehouse_root,
+        out_root,
+        statuses,
+        {"commits": new_commits, "sync_log": result.new_sync_log},
+        {"quarantine": land.quarantine_bad_responses(batch.raw)},
+    )
     return result.new_commits.select("sha", "repo_id", "contributor_id", "inserted_at")
-
-
-def write_step(df: DataFrame, out_root: str, name: str) -> DataFrame:
-    """Write a merged table produced by one load step and read it back."""
-    path = write_table(df, out_root, name)
-    return df.sparkSession.read.schema(conform(df, name).schema).parquet(path)

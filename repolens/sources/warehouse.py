@@ -1,50 +1,108 @@
 """Reading and writing the warehouse tables.
 
-A warehouse is a folder holding one Parquet dataset per table, named
-``<table>.parquet`` (a single file or a folder of part files). Tables are
-read with their declared schema, so a missing column fails loudly instead of
-being inferred, and a missing table reads as empty.
-
-Writes never touch the folder being read. A job writes its result tables to
-a fresh folder and marks it complete with a ``_COMMITTED`` file written last,
-so a failed job leaves the previous warehouse exactly as it was.
+A warehouse is a folder. In its plain form it holds one Parquet dataset per
+table, named ``<table>.parquet`` (a single file or a folder of part files).
+A warehouse written by a load also holds ``_manifest``: one row per
+(version, table, path) listing the Parquet parts that make up each table at
+that version. Readers take the newest version, so a load becomes visible
+all at once when its manifest rows are written, which is its last write; a
+load that fails earlier leaves every table exactly as it was.
+
+Append-only tables (``commits``, ``sync_log``) carry their earlier parts
+forward by reference, wherever they live, and add one part per load, so a
+load writes only its new rows, never a copy of the commit history. Merged
+tables (``repositories``, ``contributors``, ``languages``,
+``contributor_summary``) are rewritten per version.
+
+Tables are read with their declared schema, so a missing column fails loudly
+instead of being inferred, and a missing table reads as empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from repolens.schemas import ALL_TABLES, WAREHOUSE
 
-COMMIT_MARKER = "_COMMITTED"
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "version bigint, table string, path string"
+
+#: Sort order inside written files, so that row-group statistics prune
+#: range and key filters (commits by repository and date).
+LAYOUT = {"commits": ["repo_id", "committed_at"], "languages": ["repo_id"]}
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; an absent table reads as empty."""
-    schema = ALL_TABLES[name]
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err)
+
+
+def manifest(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]] | None:
+    """(version, {table: part paths}) of the newest committed version, or None for a plain folder."""
+    try:
+        rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/{MANIFEST}")
+    except AnalysisException as err:
+        if not _missing(err):
+            raise
+        return None
+    latest = rows.agg(F.max("version")).first()[0]
+    if latest is None:
+        return None
+    parts: dict[str, list[str]] = {}
+    for r in rows.where(F.col("version") == latest).collect():
+        parts.setdefault(r["table"], [])
+        if r["path"]:
+            parts[r["table"]].append(r["path"])
+    return latest, parts
+
+
+def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The Parquet paths that make up table ``name`` in the warehouse at ``root``."""
+    current = manifest(spark, root)
+    if current is not None:
+        return sorted(current[1].get(name, []))
     path = table_path(root, name)
     try:
-        df = spark.read.schema(schema).parquet(path)
+        spark.read.schema(ALL_TABLES[name]).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
+        if not _missing(err):
             raise
+        return []
+    return [path]
+
+
+def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table with its declared schema; an absent table reads as empty."""
+    return _read_parts(spark, name, table_parts(spark, root, name))
+
+
+def _read_parts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
+    schema = ALL_TABLES[name]
+    if not parts:
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(*parts)
     # Parquet files may store a column as nullable even where the schema says
     # otherwise; keep the declared column order and types.
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def load_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """Read the warehouse tables (all six by default) from ``root``."""
-    return {n: scan_table(spark, root, n) for n in (names or WAREHOUSE)}
+    """Read the warehouse tables (all six by default) from ``root``, all at the same version."""
+    current = manifest(spark, root)
+    out = {}
+    for n in names or WAREHOUSE:
+        if current is None:
+            out[n] = scan_table(spark, root, n)
+        else:
+            out[n] = _read_parts(spark, n, sorted(current[1].get(n, [])))
+    return out
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -54,13 +112,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite", sort_by: list[str] | None = None) -> str:
-    """Write one table as Parquet under ``root`` and return its path.
-
-    ``sort_by`` clusters rows within each file so that range and key filters
-    skip row groups through Parquet statistics (for example commits by
-    ``committed_at``).
-    """
+    """Write one table as Parquet under ``root`` and return its path."""
     out = conform(df, name)
+    sort_by = sort_by if sort_by is not None else LAYOUT.get(name)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     path = table_path(root, name)
@@ -68,29 +122,45 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite", so
     return path
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, commit: bool = True) -> str:
-    """Write several tables to a fresh folder, then (unless ``commit=False``) mark it committed."""
-    layout = {"commits": ["repo_id", "committed_at"], "languages": ["repo_id"]}
-    for name, df in tables.items():
-        write_table(df, root, name, sort_by=layout.get(name))
-    if commit:
-        mark_committed(spark, root, sorted(tables))
-    return root
+def write_version(
+    spark: SparkSession,
+    root: str,
+    rewritten: Mapping[str, DataFrame],
+    appended: Mapping[str, tuple[list[str], DataFrame]] | None = None,
+    side_outputs: Mapping[str, DataFrame] | None = None,
+) -> int:
+    """Write a new warehouse version under ``root`` and commit it by writing its manifest rows.
+
+    ``rewritten`` tables are written whole; ``appended`` maps a table to
+    (earlier part paths, new rows) and only the new rows are written. Tables
+    not named keep the parts of the previous version at ``root``.
+    ``side_outputs`` (reports that are not warehouse tables, such as the
+    quarantine) are written into the version's folder first. Returns the new
+    version number. One writer per warehouse folder at a time.
+    """
+    current = manifest(spark, root)
+    version = (current[0] if current else 0) + 1
+    parts: dict[str, list[str]] = dict(current[1]) if current else {}
+    folder = version_folder(root, version)
+    for name, df in (side_outputs or {}).items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    for name, df in rewritten.items():
+        parts[name] = [write_table(df, folder, name)]
+    for name, (earlier, rows) in (appended or {}).items():
+        parts[name] = [*earlier, write_table(rows, folder, name)]
+    rows = [(version, name, p) for name, paths in sorted(parts.items()) for p in paths]
+    rows += [(version, name, None) for name, paths in sorted(parts.items()) if not paths]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        f"{root.rstrip('/')}/{MANIFEST}/version={version}"
+    )
+    return version
 
 
-def mark_committed(spark: SparkSession, root: str, names: list[str]) -> None:
-    """Write the marker that declares the folder's tables complete; always the last write."""
-    spark.createDataFrame([(names,)], "tables array<string>").coalesce(1).write.mode("overwrite").json(
-        f"{root.rstrip('/')}/{COMMIT_MARKER}"
-    )
+def version_folder(root: str, version: int) -> str:
+    """Folder holding the files a version wrote."""
+    return f"{root.rstrip('/')}/v{version:06d}"
 
 
 def is_committed(spark: SparkSession, root: str) -> bool:
-    """True when ``root`` holds a completely written warehouse version."""
-    try:
-        spark.read.schema("tables array<string>").json(f"{root.rstrip('/')}/{COMMIT_MARKER}")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return False
-    return True
+    """True when ``root`` holds at least one completely written warehouse version."""
+    return manifest(spark, root) is not None
