@@ -115,3 +115,30 @@ SELECT coalesce(s.contributor_id, counts.contributor_id) AS contributor_id,
        (CASE WHEN counts.contributor_id IS NULL THEN s.total_commits ELSE counts.n END)::INTEGER AS total_commits
 FROM contributor_summary s FULL OUTER JOIN counts ON s.contributor_id = counts.contributor_id
 """
+
+
+def commit_counts(commits: DataFrame) -> DataFrame:
+    """(contributor_id, total_commits): distinct shas per non-null contributor id."""
+    return (
+        unique_commits(commits, "contributor_id")
+        .where(F.col("contributor_id").isNotNull())
+        .groupBy("contributor_id")
+        .agg(F.count(F.lit(1)).alias("total_commits"))
+    )
+
+
+def refresh_summary_from_counts(
+    summary: DataFrame, contributors: DataFrame, stored_counts: DataFrame, new_commits: DataFrame
+) -> DataFrame:
+    """:func:`refresh_contributor_summary` from precomputed stored counts.
+
+    ``stored_counts`` is :func:`commit_counts` of the stored commits. New
+    rows never repeat a stored sha, so a touched id's recount is its stored
+    count plus its new distinct shas -- no pass over the stored commits.
+    """
+    fresh = commit_counts(new_commits).withColumnRenamed("total_commits", "_new")
+    touched = fresh.join(contributors.select(F.col("id").alias("contributor_id"), "login"), "contributor_id")
+    counts = touched.join(stored_counts, "contributor_id", "left").select(
+        "contributor_id", "login", (F.coalesce("total_commits", F.lit(0)) + F.col("_new")).alias("total_commits")
+    )
+    return _merge_counts(summary, counts, with_status=False)

@@ -109,8 +109,19 @@ def monthly_commits(commits: DataFrame) -> DataFrame:
     month and contributor, then by month) so a busy month is not funnelled
     through one task.
     """
+    return monthly_from_pairs(_monthly_pairs(commits))
+
+
+def monthly_pairs(commits: DataFrame) -> DataFrame:
+    """(month, contributor_id, n): distinct dated commits per month and contributor (NULL included)."""
+    return _monthly_pairs(commits)
+
+
+def monthly_from_pairs(pairs: DataFrame) -> DataFrame:
+    """monthly_commits from (month, contributor_id, n) pairs of commit sets that share no sha."""
     return (
-        _monthly_pairs(commits)
+        pairs.groupBy("month", "contributor_id")
+        .agg(F.sum("n").alias("n"))
         .groupBy("month")
         .agg(
             F.sum("n").cast("bigint").alias("commit_count"),

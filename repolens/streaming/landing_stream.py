@@ -21,8 +21,9 @@ them), the repositories table with landed snapshots applied, the
 contributor summary, the monthly commit report and the appended sync-log
 rows. The base warehouse is read, never modified.
 
-Cost per micro-batch grows with the landing (responses), not with the
-warehouse: stored commits are only probed for the landed shas.
+Per micro-batch the stored commits are only probed for landed shas; the
+per-contributor counts and per-month contributor pairs of the stored commits
+are computed once per stream and combined with the appended rows.
 """
 
 from __future__ import annotations
@@ -65,6 +66,10 @@ class StreamPaths:
     def marks(self) -> str:
         return f"{self.root}/_batches"
 
+    @property
+    def stored_state(self) -> str:
+        return f"{self.root}/stored"
+
 
 def _committed_batches(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
     try:
@@ -93,6 +98,27 @@ def read_output(spark: SparkSession, paths: StreamPaths, name: str, batch_id: in
     return spark.read.parquet(paths.table(name, bid))
 
 
+def stored_commit_state(spark: SparkSession, paths: StreamPaths, commits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-contributor counts and per-(month, contributor) pairs of the stored commits.
+
+    Computed once per stream and kept under the stream's folder (a marker is
+    written last, so an interrupted computation is redone), then combined
+    with each micro-batch's appended rows instead of re-reading the stored
+    commits: appended rows never repeat a stored sha.
+    """
+    counts_path, pairs_path = f"{paths.stored_state}/counts", f"{paths.stored_state}/pairs"
+    marker = f"{paths.stored_state}/_done"
+    try:
+        spark.read.schema("done boolean").json(marker)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        derived.commit_counts(commits).write.mode("overwrite").parquet(counts_path)
+        reports.monthly_pairs(commits).write.mode("overwrite").parquet(pairs_path)
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").json(marker)
+    return spark.read.parquet(counts_path), spark.read.parquet(pairs_path)
+
+
 class _BatchWriter:
     """The foreachBatch function: keeps the outputs equal to a batch load of everything landed."""
 
@@ -158,12 +184,11 @@ class _BatchWriter:
             )
         repos.write.mode("overwrite").parquet(self.paths.table("repositories", batch_id))
 
-        summary = derived.refresh_contributor_summary(
-            base["contributor_summary"], people, base["commits"], appended
-        )
+        stored_counts, stored_pairs = stored_commit_state(spark, self.paths, base["commits"])
+        summary = derived.refresh_summary_from_counts(base["contributor_summary"], people, stored_counts, appended)
         summary.write.mode("overwrite").parquet(self.paths.table("contributor_summary", batch_id))
 
-        monthly = reports.monthly_commits(base["commits"].unionByName(appended))
+        monthly = reports.monthly_from_pairs(stored_pairs.unionByName(reports.monthly_pairs(appended)))
         monthly.write.mode("overwrite").parquet(self.paths.table("monthly_commits", batch_id))
 
         rows = merge.sync_log_rows(accepted, capped, ts, run_repo)
