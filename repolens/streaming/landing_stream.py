@@ -6,24 +6,27 @@ with ``foreachBatch``:
 1. the micro-batch's rows are written under ``landed/batch_id=<id>``
    (overwritten on a replay of the same batch, so a restart never doubles
    them);
-2. the paging decisions, caps, author resolution and first-write-wins rules
-   are re-derived over everything landed so far -- a late page, a late run or
-   a late contributor listing can change earlier answers, and no watermark
-   drops responses of any age;
-3. the new state is written as version ``batch_id`` of each output table and
-   a marker for the batch is written last. Readers take the newest marked
-   version, so a batch interrupted half-way is invisible and is redone on
-   restart from the checkpoint.
+2. only the runs the micro-batch delivered responses for are judged and
+   parsed again, over all their landed responses -- a late page or a late
+   failure of a run changes that run's answer, and no watermark drops
+   responses of any age. Each run's capped commits, listed contributors,
+   repository snapshot and sync-log counts are kept per run; the newest
+   batch that touched a run holds its current rows;
+3. the outputs are derived from those per-run rows (narrow, already
+   parsed): contributors merged over every run, author resolution,
+   first-write-wins per sha. Stored commits are probed once per landed sha,
+   and their per-contributor counts and per-month contributor pairs are
+   computed once per stream and combined with the appended rows;
+4. the outputs are written as version ``batch_id`` and a marker for the
+   batch is written last. Readers take the newest marked version, so a
+   batch interrupted half-way is invisible and is redone on restart from
+   the checkpoint.
 
 The outputs are the commits appended to the warehouse (a sha is written
 once; rows keep the ``inserted_at`` of the micro-batch that first wrote
 them), the repositories table with landed snapshots applied, the
 contributor summary, the monthly commit report and the appended sync-log
 rows. The base warehouse is read, never modified.
-
-Per micro-batch the stored commits are only probed for landed shas; the
-per-contributor counts and per-month contributor pairs of the stored commits
-are computed once per stream and combined with the appended rows.
 """
 
 from __future__ import annotations
@@ -142,13 +145,37 @@ class _BatchWriter:
         base = load_tables(spark, self.warehouse_root)
         prev = latest_batch(spark, self.paths, before=batch_id)
 
-        responses = land.drop_superseded_rate_limits(landed)
-        judged = land.judge_pages(responses).drop("_v").checkpoint()
+        # Only the runs this micro-batch delivered responses for can change;
+        # their per-run results replace the ones kept from earlier batches.
+        touched = [r[0] for r in batch.select("run_id").distinct().collect()]
+        mine = landed.where(F.col("run_id").isin(touched))
+        judged = land.judge_pages(land.drop_superseded_rate_limits(mine)).drop("_v").checkpoint()
         accepted = judged.where(F.col("accepted") & F.col("run_ok")).select(*land.ACCEPTED_COLUMNS, "run_repo_id")
-        people = merge.upsert_contributors(base["contributors"], land.parse_contributors(accepted)).checkpoint()
-        capped = merge.cap_commits(land.parse_commits(accepted), self.max_commits)
+        capped_now = merge.cap_commits(land.parse_commits(accepted), self.max_commits)
+        per_run = {
+            "capped": capped_now,
+            "contributors": land.parse_contributors(accepted),
+            "repositories": land.parse_repositories(accepted),
+            "log": merge.sync_log_rows(
+                accepted,
+                capped_now,
+                ts,
+                accepted.where(F.col("endpoint") == "repository").select(
+                    "run_id", F.col("run_repo_id").alias("repo_id")
+                ),
+            ),
+            # Landed shas of these runs already stored in the warehouse; a
+            # sha's presence there never changes, so each is probed once.
+            "stored_hits": merge.stored_shas(base["commits"], capped_now, small_probe=True),
+        }
+        state = _replace_runs(spark, self.paths, batch_id, touched, per_run)
+        capped = state["capped"]
+        people = merge.upsert_contributors(base["contributors"], state["contributors"]).checkpoint()
         resolved = merge.attribute_commits(capped, people)
-        new_rows = merge.insert_new_commits(base["commits"], resolved, ts, small_probe=True)
+        firsts = merge.first_landing_per_sha(resolved)
+        new_rows = firsts.join(state["stored_hits"].select("sha").distinct(), "sha", "left_anti").select(
+            *WAREHOUSE["commits"].fieldNames()[:-1], ts.alias("inserted_at")
+        )
 
         # A sha keeps the inserted_at of the micro-batch that first wrote it.
         if prev is not None:
@@ -161,10 +188,7 @@ class _BatchWriter:
         new_rows.write.mode("overwrite").parquet(self.paths.table("commits_appended", batch_id))
         appended = spark.read.parquet(self.paths.table("commits_appended", batch_id))
 
-        run_repo = accepted.where(F.col("endpoint") == "repository").select(
-            "run_id", F.col("run_repo_id").alias("repo_id")
-        )
-        repos = merge.upsert_repositories(base["repositories"], land.parse_repositories(accepted), ts)
+        repos = merge.upsert_repositories(base["repositories"], state["repositories"], ts)
         repos = derived.touch_last_synced(repos, appended, ts)
         if prev is not None:
             # Rows whose values did not change keep the time they were last changed.
@@ -191,9 +215,8 @@ class _BatchWriter:
         monthly = reports.monthly_from_pairs(stored_pairs.unionByName(reports.monthly_pairs(appended)))
         monthly.write.mode("overwrite").parquet(self.paths.table("monthly_commits", batch_id))
 
-        rows = merge.sync_log_rows(accepted, capped, ts, run_repo)
         earlier_log = read_output(spark, self.paths, "sync_log_appended", prev) if prev is not None else None
-        log = _stable_log_ids(rows, base["sync_log"], earlier_log)
+        log = _stable_log_ids(state["log"], base["sync_log"], earlier_log)
         log.write.mode("overwrite").parquet(self.paths.table("sync_log_appended", batch_id))
 
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").json(
@@ -201,6 +224,39 @@ class _BatchWriter:
         )
 
 
+def _replace_runs(
+    spark: SparkSession, paths: StreamPaths, batch_id: int, touched: list[int], per_run: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Write this batch's per-run results and return, per table, the newest results of every run.
+
+    Results are written under ``runs/<table>/batch_id=<id>`` and indexed by
+    (run_id, batch_id); a run's current rows are those of the newest batch
+    that touched it, so a run whose pages were all superseded by failures
+    ends up with no rows.
+    """
+    for name, df in per_run.items():
+        df.write.mode("overwrite").parquet(f"{paths.root}/runs/{name}/batch_id={batch_id}")
+    index = spark.createDataFrame([(r, batch_id) for r in touched], "run_id bigint, batch_id bigint")
+    index.write.mode("overwrite").parquet(f"{paths.root}/runs/_index/batch_id={batch_id}")
+    newest = (
+        spark.read.schema("run_id bigint, batch_id bigint")
+        .parquet(f"{paths.root}/runs/_index")
+        .where(F.col("batch_id") <= batch_id)
+        .groupBy("run_id")
+        .agg(F.max("batch_id").alias("batch_id"))
+    )
+    out = {}
+    for name, df in per_run.items():
+        schema = T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())])
+        rows = spark.read.schema(schema).parquet(f"{paths.root}/runs/{name}").where(F.col("batch_id") <= batch_id)
+        key = ["run_id", "batch_id"] if "run_id" in rows.columns else ["batch_id"]
+        if name == "stored_hits":
+            out[name] = rows.drop("batch_id")
+        else:
+            out[name] = rows.join(newest, key, "left_semi").drop("batch_id")
+    return out
+
+
 def _stable_log_ids(rows: DataFrame, stored: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Sync-log rows with ids: a run logged by an earlier micro-batch keeps its id and time,
     a newly accepted run gets the next id after every id used so far, in run_id order."""
