@@ -254,3 +254,47 @@ def _union(parts: list[DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+def _first_column(name: str) -> str:
+    return WAREHOUSE[name].fields[0].name
+
+
+CHECK_COLUMNS_SQL = "\nUNION\n".join(
+    [
+        f"SELECT '{t}' AS \"table\", 'not_null:{c}' AS rule, CAST({_first_column(t)} AS VARCHAR) AS key "
+        f"FROM {t} WHERE {c} IS NULL"
+        for t in WAREHOUSE
+        for c in REQUIRED[t]
+    ]
+    + [
+        f"SELECT '{t}', 'too_long:{c}', CAST({_first_column(t)} AS VARCHAR) FROM {t} WHERE length({c}) > {n}"
+        for t in WAREHOUSE
+        for c, n in MAX_LENGTH.items()
+        if c in WAREHOUSE[t].fieldNames()
+    ]
+)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{'+'.join(cols)}' AS rule, "
+    f"concat_ws('|', {', '.join(f'CAST({c} AS VARCHAR)' for c in cols)}) AS key, count(*) AS occurrences "
+    f"FROM {t} WHERE {' AND '.join(f'{c} IS NOT NULL' for c in cols)} "
+    f"GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+    for t, keys in UNIQUE_KEYS.items()
+    for cols in keys
+)
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS \"table\", '{col}' AS \"column\", c.{col} AS value, count(*) AS rows FROM {child} c "
+    f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col}) "
+    f"GROUP BY c.{col}"
+    for child, col, parent, pcol in FOREIGN_KEYS
+)
+
+WAREHOUSE_INTEGRITY_AUDIT_SQL = f"""
+SELECT * FROM ({CHECK_COLUMNS_SQL})
+UNION
+SELECT "table", 'unique:' || rule, key FROM ({CHECK_UNIQUE_SQL})
+UNION
+SELECT "table", 'fk:' || "column", CAST(value AS VARCHAR) FROM ({CHECK_FOREIGN_KEYS_SQL})
+"""

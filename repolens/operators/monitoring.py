@@ -11,7 +11,8 @@ def sync_run_report(
 ) -> DataFrame:
     """Per landed run: acceptance, pages and elements fetched, commits new and unattributed.
 
-    ``judged`` is :func:`repolens.sources.landing.judge_pages` output;
+    ``responses`` are the landed rows as stored (a run's repo_id is the
+    smallest envelope repo_id among them); ``judged`` is :func:`repolens.sources.landing.judge_pages` output;
     ``new_commits`` must carry ``run_id`` (the run whose row was stored).
     Runs that are not accepted get zeros.
     """

@@ -158,7 +158,7 @@ def sync_run_report(spark: SparkSession, root: str) -> DataFrame:
     firsts = merge.first_landing_per_sha(resolved)
     known = merge.stored_shas(scan_table(spark, root, "commits"), firsts)
     new_rows = firsts.join(known, "sha", "left_anti")
-    return monitoring.sync_run_report(batch.responses, batch.judged, capped, resolved, new_rows)
+    return monitoring.sync_run_report(batch.raw, batch.judged, capped, resolved, new_rows)
 
 
 def shared_history_commits(spark: SparkSession, root: str) -> DataFrame:

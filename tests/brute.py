@@ -329,3 +329,52 @@ def replay_runs(tables, rows, max_commits=1000):
         tables, inserted, log, res = sync_batch(tables, mine, run_ts[run], max_commits)
         appended.update(inserted)
     return tables, appended
+
+
+def run_report(rows, stored_commits, people_table, max_commits=1000):
+    acc = accepted(rows)
+    capped = capped_commits(rows, max_commits)
+    res = resolve(capped, people_table)
+    inserted = new_commits({c["sha"] for c in stored_commits}, res, None)
+    out = {}
+    for run in {r["run_id"] for r in rows}:
+        repo_id = min(r["repo_id"] for r in rows if r["run_id"] == run)
+        mine = [(r, i) for r, i in acc if r["run_id"] == run]
+        ok = any(r["endpoint"] == "repository" for r, i in mine)
+        if not ok:
+            out[run] = (run, repo_id, False, 0, 0, 0, 0, 0, 0)
+            continue
+        out[run] = (run, repo_id, True,
+                    sum(1 for r, i in mine if r["endpoint"] == "contributors"),
+                    sum(1 for r, i in mine if r["endpoint"] == "commits"),
+                    sum(i["elements"] for r, i in mine if r["endpoint"] == "contributors"),
+                    sum(1 for c in capped if c["run_id"] == run),
+                    sum(1 for c in inserted.values() if c["run_id"] == run),
+                    sum(1 for c in res if c["run_id"] == run and c["contributor_id"] is None))
+    return sorted(out.values())
+
+
+def shared_history(rows, stored_commits, max_commits=1000):
+    repos = defaultdict(set)
+    stored = {}
+    for c in stored_commits:
+        repos[c["sha"]].add(c["repo_id"])
+        stored[c["sha"]] = c["repo_id"]
+    first = {}
+    for c in sorted(capped_commits(rows, max_commits), key=lambda c: (c["run_id"], c["page"], c["pos"])):
+        repos[c["sha"]].add(c["repo_id"])
+        first.setdefault(c["sha"], c["repo_id"])
+    return sorted((sha, stored.get(sha, first.get(sha)), len(rs)) for sha, rs in repos.items() if len(rs) >= 2)
+
+
+def unresolved(res, people_table):
+    shas = defaultdict(set)
+    for c in res:
+        if c["author_login"] is not None and c["contributor_id"] is None:
+            shas[c["author_login"]].add(c["sha"])
+    folded = {}
+    for p in people_table.values():
+        if p["login"] is not None:
+            k = p["login"].lower()
+            folded[k] = min(folded.get(k, p["login"]), p["login"])
+    return sorted((login, len(s), folded.get(login.lower())) for login, s in shas.items())

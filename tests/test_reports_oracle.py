@@ -29,6 +29,9 @@ CASES = [
     ("dashboard_months", report_jobs.dashboard_months, dashboard.DASHBOARD_MONTHS_SQL, True),
     ("backfill_contributor_summary", load_jobs.backfill_contributor_summary, derived.BACKFILL_CONTRIBUTOR_SUMMARY_SQL, False),
     ("summary_drift_audit", load_jobs.summary_drift_audit, integrity.SUMMARY_DRIFT_AUDIT_SQL, False),
+    ("check_columns", load_jobs.check_columns, integrity.CHECK_COLUMNS_SQL, False),
+    ("check_unique", load_jobs.check_unique, integrity.CHECK_UNIQUE_SQL, False),
+    ("check_foreign_keys", load_jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL, False),
 ]
 
 
@@ -39,3 +42,9 @@ def test_matches_sql(spark, data_dir, folder, name, job, sql, ordered):
     got = as_rows(job(spark, root).collect(), ordered)
     want = as_rows(duck(root).execute(sql).fetchall(), ordered)
     assert got == want
+
+
+def test_integrity_audit_matches_sql(spark, data_dir, out_dir):
+    root = f"{data_dir}/odd"
+    got = as_rows(load_jobs.warehouse_integrity_audit(spark, root, out_dir).collect())
+    assert got == as_rows(duck(root).execute(integrity.WAREHOUSE_INTEGRITY_AUDIT_SQL).fetchall())
