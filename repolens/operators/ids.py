@@ -40,3 +40,9 @@ def consecutive_ids(
         .withColumn(id_col, (start_col + F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
         .drop("_pid", "_mid", "_idx", "_offset")
     )
+
+
+def assign_ids(current: DataFrame, new_rows: DataFrame, order_by: list[str], id_col: str = "id") -> DataFrame:
+    """Surrogate ids for rows new to a table: after ``current``'s largest id (from 1 when empty)."""
+    start = F.coalesce(current.agg(F.max(id_col)).scalar(), F.lit(0))
+    return consecutive_ids(new_rows, order_by, start, id_col)

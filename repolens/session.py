@@ -8,6 +8,7 @@ Scratch space for lineage cuts and staged writes comes from the cluster's
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,29 +26,33 @@ RECOMMENDED_CONF = {
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and enable adaptive execution."""
+    """Pin the session time zone to UTC, enable adaptive execution and resolve the checkpoint folder."""
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    checkpoint_root(spark)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by the cluster.
+    """Return the shared checkpoint folder, making it the context's checkpoint directory.
 
-    Raises when the session has none, because a machine-local fallback would
-    break as soon as an executor on another host needs the files.
+    The folder is the one the cluster names in ``spark.checkpoint.dir``. A
+    session in local mode without one gets a fresh folder on this machine,
+    which its executors (threads of the same process) all reach. On a
+    cluster the setting is required: a machine-local folder would break as
+    soon as an executor on another host needs the files.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="run-")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -153,3 +153,15 @@ def test_apply_defaults_fills_only_omitted_columns(spark):
     log = apply_defaults(spark.createDataFrame([(1, 7)], "id bigint, repo_id bigint"), "sync_log", "2025-01-02 00:00:00")
     row = log.first()
     assert (row.commits_fetched, row.contributors_fetched, row.synced_at) == (0, 0, dt(2025, 1, 2))
+
+
+def test_assign_ids_are_consecutive_in_order(spark):
+    from repolens.operators.ids import assign_ids
+
+    # Made-up rows: 500 new keys in scrambled order after a table whose largest id is 41.
+    current = spark.createDataFrame([(7,), (41,)], "id bigint")
+    new = spark.createDataFrame([((k * 37) % 500, f"k{(k * 37) % 500:03d}") for k in range(500)], "n int, name string")
+    got = [(r.id, r.name) for r in assign_ids(current, new.repartition(7), ["name"]).orderBy("id").collect()]
+    assert got == [(42 + i, f"k{i:03d}") for i in range(500)]
+    empty = spark.createDataFrame([], "id bigint")
+    assert [r.id for r in assign_ids(empty, new.limit(3), ["name"]).collect()] == [1, 2, 3]
