@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repolens.operators import approx
+from repolens.operators import activity, approx
 from repolens.operators import dashboard as dash
 from repolens.operators import repo_reports as rr
 from repolens.operators import reports as rep
@@ -122,3 +122,11 @@ def approx_repo_contributor_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_contributor_ids(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     return approx.approx_top_contributor_ids(*_t(spark, root, "commits"), share=share)
+
+
+def commit_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    return activity.commit_hour_profile(*_t(spark, root, "commits"))
+
+
+def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.contributor_retention(*_t(spark, root, "commits"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import as_rows, duck
-from repolens.operators import dashboard, derived, integrity, repo_reports, reports
+from repolens.operators import activity, dashboard, derived, integrity, repo_reports, reports
 from repolens.plans import load_jobs, report_jobs
 
 CASES = [
@@ -30,6 +30,8 @@ CASES = [
     ("backfill_contributor_summary", load_jobs.backfill_contributor_summary, derived.BACKFILL_CONTRIBUTOR_SUMMARY_SQL, False),
     ("summary_drift_audit", load_jobs.summary_drift_audit, integrity.SUMMARY_DRIFT_AUDIT_SQL, False),
     ("check_columns", load_jobs.check_columns, integrity.CHECK_COLUMNS_SQL, False),
+    ("commit_hour_profile", report_jobs.commit_hour_profile, activity.COMMIT_HOUR_PROFILE_SQL, False),
+    ("contributor_retention", report_jobs.contributor_retention, activity.CONTRIBUTOR_RETENTION_SQL, False),
     ("check_unique", load_jobs.check_unique, integrity.CHECK_UNIQUE_SQL, False),
     ("check_foreign_keys", load_jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL, False),
 ]
