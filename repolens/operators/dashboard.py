@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from repolens.functions.text import date_text, thousands_text
 from repolens.operators.commits import smallest_id
 from repolens.operators.reports import (
+    CONTRIBUTOR_SHARES_SQL,
+    LANGUAGE_BREAKDOWN_SQL,
     REPO_SUMMARY_COLUMNS,
     contributor_shares,
     language_breakdown,
@@ -40,13 +42,17 @@ def _first_repository_summary(repositories: DataFrame, commits: DataFrame) -> Da
 def dashboard_kpis(repositories: DataFrame, commits: DataFrame, languages: DataFrame) -> DataFrame:
     """One row: the first repository's commits, contributors, formatted counters and the language row count."""
     summary = _first_repository_summary(repositories, commits)
-    anchor = languages.agg(F.count(F.lit(1)).alias("languages_count")).withColumn("_k", F.lit(1))
-    return anchor.join(summary.withColumn("_k", F.lit(1)), "_k", "left").select(
-        "total_commits",
-        "total_contributors",
-        thousands_text("stars").alias("stars_text"),
-        thousands_text("forks").alias("forks_text"),
-        thousands_text("open_issues").alias("open_issues_text"),
+    # One struct-valued scalar subquery: NULL fields when there is no repository.
+    repo = summary.select(
+        F.struct("total_commits", "total_contributors", "stars", "forks", "open_issues").alias("r")
+    ).scalar()
+    counted = languages.agg(F.count(F.lit(1)).alias("languages_count")).withColumn("_r", repo)
+    return counted.select(
+        F.col("_r.total_commits").alias("total_commits"),
+        F.col("_r.total_contributors").alias("total_contributors"),
+        thousands_text(F.col("_r.stars")).alias("stars_text"),
+        thousands_text(F.col("_r.forks")).alias("forks_text"),
+        thousands_text(F.col("_r.open_issues")).alias("open_issues_text"),
         "languages_count",
     )
 
@@ -88,6 +94,10 @@ def dashboard_months(commits: DataFrame, n: int = 18) -> DataFrame:
     return latest.select("month", "commit_count").orderBy("month")
 
 
+DASHBOARD_LANGUAGES_SQL = f"""
+SELECT language, percentage FROM ({LANGUAGE_BREAKDOWN_SQL}) breakdown
+"""
+
 DASHBOARD_MONTHS_SQL = """
 SELECT month, commit_count FROM (
   SELECT strftime(committed_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(DISTINCT sha)::BIGINT AS commit_count
@@ -96,6 +106,17 @@ SELECT month, commit_count FROM (
 """
 
 
+DASHBOARD_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_commits DESC, login, profile_url) AS INTEGER) AS position,
+       login, total_commits, commit_percentage,
+       coalesce(strftime(first_commit, '%Y-%m-%d'), '—') AS first_commit,
+       coalesce(strftime(latest_commit, '%Y-%m-%d'), '—') AS latest_commit
+FROM ({CONTRIBUTOR_SHARES_SQL}) shares
+ORDER BY position
+LIMIT 15
+"""
+
+
 def dashboard_languages(languages: DataFrame) -> DataFrame:
     """(language, percentage) for every row of language_breakdown, same order."""
     return language_breakdown(languages).select("language", "percentage")

@@ -298,3 +298,26 @@ SELECT "table", 'unique:' || rule, key FROM ({CHECK_UNIQUE_SQL})
 UNION
 SELECT "table", 'fk:' || "column", CAST(value AS VARCHAR) FROM ({CHECK_FOREIGN_KEYS_SQL})
 """
+
+
+REPAIR_DUPLICATE_COMMITS_SQL = """
+SELECT DISTINCT sha, repo_id, contributor_id, author_name, author_email, message,
+       committed_at AT TIME ZONE 'UTC' AS committed_at, inserted_at AT TIME ZONE 'UTC' AS inserted_at
+FROM commits
+"""
+
+DELETE_REPOSITORIES_SQL = """
+SELECT 'repositories' AS "table", count(*) FILTER (WHERE id = 48213907) AS rows_removed FROM repositories
+UNION ALL SELECT 'commits', count(*) FILTER (WHERE repo_id = 48213907) FROM commits
+UNION ALL SELECT 'languages', count(*) FILTER (WHERE repo_id = 48213907) FROM languages
+UNION ALL SELECT 'sync_log', count(*) FILTER (WHERE repo_id = 48213907) FROM sync_log
+UNION ALL SELECT 'contributor_summary', 0
+"""
+
+DELETE_CONTRIBUTORS_SQL = """
+WITH gone AS (SELECT id FROM contributors WHERE id NOT IN (SELECT contributor_id FROM contributor_summary))
+SELECT 'contributors' AS "table", (SELECT count(*) FROM contributors WHERE id IN (SELECT id FROM gone)) AS rows_removed,
+       0 AS rows_nulled
+UNION ALL
+SELECT 'commits', 0, (SELECT count(*) FROM commits WHERE contributor_id IN (SELECT id FROM gone))
+"""

@@ -46,6 +46,11 @@ REPOSITORY_COLUMNS = [
 REPOSITORY_KEPT = ["name", "full_name", "description", "url", "default_branch", "created_at"]
 REPOSITORY_UPDATED = ["stars", "forks", "open_issues", "updated_at"]
 
+#: Landed batches of at most this many capped commit rows (about 64 MB of
+#: shas) probe the stored commits through a broadcast of their shas instead
+#: of shuffling the stored table; callers count the batch first.
+SMALL_PROBE_ROWS = 2_000_000
+
 CONTRIBUTOR_COLUMNS = ["id", "login", "avatar_url", "profile_url", "type"]
 CONTRIBUTOR_UPDATED = ["login", "avatar_url", "profile_url"]
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.operators import derived, integrity, merge
-from repolens.operators.merge import ts_literal
+from repolens.operators.merge import SMALL_PROBE_ROWS, ts_literal
 from repolens.schemas import WAREHOUSE
 from repolens.session import use_utc
 from repolens.sources import landing as land
@@ -34,9 +34,6 @@ from repolens.sources.warehouse import load_tables, manifest, table_parts, write
 #: Run timestamp used when a caller gives none (the landing ends 2026-12-31).
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
 
-#: Landed batches up to this many capped commit rows probe the stored
-#: commits table through a broadcast of their shas instead of a shuffle.
-SMALL_PROBE_ROWS = 2_000_000
 
 
 @dataclass

@@ -75,6 +75,15 @@ def drop_superseded_rate_limits(raw: DataFrame) -> DataFrame:
     )
 
 
+READ_RESPONSES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_responses)
+SELECT run_id, repo_id, endpoint, page, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at, body
+FROM d
+WHERE status <> 403 OR fetched_at >= (
+  SELECT max(e.fetched_at) FROM d e WHERE e.run_id = d.run_id AND e.endpoint = d.endpoint AND e.page = d.page)
+"""
+
+
 # ---------------------------------------------------------------- judging pages
 
 

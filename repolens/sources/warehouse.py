@@ -80,7 +80,15 @@ def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; an absent table reads as empty."""
-    return _read_parts(spark, name, table_parts(spark, root, name))
+    current = manifest(spark, root)
+    if current is not None:
+        return _read_parts(spark, name, sorted(current[1].get(name, [])))
+    try:
+        return _read_parts(spark, name, [table_path(root, name)])
+    except AnalysisException as err:
+        if not _missing(err):
+            raise
+        return _read_parts(spark, name, [])
 
 
 def _read_parts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:

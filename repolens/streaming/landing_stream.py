@@ -166,7 +166,9 @@ class _BatchWriter:
             ),
             # Landed shas of these runs already stored in the warehouse; a
             # sha's presence there never changes, so each is probed once.
-            "stored_hits": merge.stored_shas(base["commits"], capped_now, small_probe=True),
+            "stored_hits": merge.stored_shas(
+                base["commits"], capped_now, small_probe=capped_now.count() <= merge.SMALL_PROBE_ROWS
+            ),
         }
         state = _replace_runs(spark, self.paths, batch_id, touched, per_run)
         capped = state["capped"]

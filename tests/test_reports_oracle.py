@@ -7,6 +7,7 @@ import pytest
 from helpers import as_rows, duck
 from repolens.operators import activity, dashboard, derived, integrity, repo_reports, reports
 from repolens.plans import load_jobs, report_jobs
+from repolens.sources import landing
 
 CASES = [
     ("contributor_shares", report_jobs.contributor_shares, reports.CONTRIBUTOR_SHARES_SQL, True),
@@ -31,6 +32,12 @@ CASES = [
     ("summary_drift_audit", load_jobs.summary_drift_audit, integrity.SUMMARY_DRIFT_AUDIT_SQL, False),
     ("check_columns", load_jobs.check_columns, integrity.CHECK_COLUMNS_SQL, False),
     ("commit_hour_profile", report_jobs.commit_hour_profile, activity.COMMIT_HOUR_PROFILE_SQL, False),
+    ("read_responses", load_jobs.read_responses, landing.READ_RESPONSES_SQL, False),
+    ("repair_duplicate_commits", load_jobs.repair_duplicate_commits, integrity.REPAIR_DUPLICATE_COMMITS_SQL, False),
+    ("delete_repositories", load_jobs.delete_repositories, integrity.DELETE_REPOSITORIES_SQL, False),
+    ("delete_contributors", load_jobs.delete_contributors, integrity.DELETE_CONTRIBUTORS_SQL, False),
+    ("dashboard_languages", report_jobs.dashboard_languages, dashboard.DASHBOARD_LANGUAGES_SQL, True),
+    ("dashboard_leaderboard", report_jobs.dashboard_leaderboard, dashboard.DASHBOARD_LEADERBOARD_SQL, True),
     ("contributor_retention", report_jobs.contributor_retention, activity.CONTRIBUTOR_RETENTION_SQL, False),
     ("check_unique", load_jobs.check_unique, integrity.CHECK_UNIQUE_SQL, False),
     ("check_foreign_keys", load_jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL, False),
