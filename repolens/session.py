@@ -25,6 +25,22 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Settings suggested for large clusters (set them when the session is
+#: built; the library does not force them). Input splits and post-shuffle
+#: partitions of about 256 MB keep tasks in memory at any data size, and the
+#: adaptive skew split turns a partition holding a hot key (a monorepo, a
+#: bot, the unattributed group) into several tasks.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC, enable adaptive execution and resolve the checkpoint folder."""
     for key, value in RECOMMENDED_CONF.items():
