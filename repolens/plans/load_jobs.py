@@ -137,7 +137,7 @@ def refresh_contributor_summary(spark: SparkSession, root: str, out_root: str |
     people = _merged_contributors(spark, root, batch)
     new_rows = merge.insert_new_commits(
         scan_table(spark, root, "commits"), merge.attribute_commits(batch.capped(), people), DEFAULT_RUN_TS
-    )
+    ).checkpoint()
     summary = derived.refresh_contributor_summary(
         scan_table(spark, root, "contributor_summary"), people, scan_table(spark, root, "commits"), new_rows
     )
