@@ -103,3 +103,56 @@ def test_languages_log_and_summary(loaded):
         "contributor_id": 10, "login": "ann_lee", "total_commits": 5}
     assert report["commits"] == (3, 0) and report["contributors"] == (1, 1) and report["sync_log"] == (1, 0)
     assert report["languages"] == (1, 1) and report["repositories"] == (0, 1) and report["contributor_summary"] == (0, 1)
+
+
+def _sync(spark, tmp_path_factory, landing_rows, max_commits=1000):
+    """Base warehouse of the module fixture plus one made-up landing; returns (report, tables, out)."""
+    root = str(tmp_path_factory.mktemp("case"))
+    ins = dt(2025, 1, 1)
+    repos = spark.createDataFrame(
+        [(i, n.split("/")[1], n, None, None, 10, 1, 0, "main", dt(2020, 1, 1), dt(2024, 1, 1), ins)
+         for i, n in [(1, "acme/api"), (2, "acme/web")]], REPOSITORIES)
+    people = spark.createDataFrame([(10, "ann_lee", None, "p/10", "User"), (13, "idle", None, "p/13", "User")],
+                                   CONTRIBUTORS)
+    commits = spark.createDataFrame([("a1", 1, 10, "x", None, "old", dt(2024, 1, 1), ins)], COMMITS)
+    for name, df in [("repositories", repos), ("contributors", people), ("commits", commits)]:
+        write_table(df, root, name)
+    spark.createDataFrame(landing_rows, API_RESPONSES).write.parquet(f"{root}/landing.parquet")
+    out = f"{root}/next"
+    report = {r.table: (r.rows_inserted, r.rows_updated)
+              for r in sync_landed_runs(spark, f"{root}/landing.parquet", root, out, RUN_TS, max_commits).collect()}
+    return report, load_tables(spark, out), out
+
+
+def _repo(repo_id):
+    return json.dumps({"id": repo_id, "name": "r", "full_name": f"acme/r{repo_id}", "html_url": "u",
+                       "stargazers_count": 1, "forks_count": 0, "open_issues_count": 0, "default_branch": "main",
+                       "created_at": "2020-01-01T00:00:00Z", "updated_at": "2025-01-01T00:00:00Z"})
+
+
+def test_cap_counts_repeats_and_stored_commits(spark, tmp_path_factory):
+    rows = [(1, 1, "repository", 1, 200, dt(2025, 1, 1), _repo(1)),
+            (1, 1, "commits", 1, 200, dt(2025, 1, 1, 0, 1),
+             json.dumps([commit("a1", "ann_lee"), commit("d1", "ann_lee"), commit("d2", None)]))]
+    report, t, _ = _sync(spark, tmp_path_factory, rows, max_commits=2)
+    assert sorted(r.sha for r in t["commits"].collect()) == ["a1", "d1"]
+    assert [r.commits_fetched for r in t["sync_log"].collect()] == [2]
+
+
+def test_fork_history_stays_with_first_repository(spark, tmp_path_factory):
+    rows = [(1, 2, "repository", 1, 200, dt(2025, 1, 1), _repo(2)),
+            (1, 2, "commits", 1, 200, dt(2025, 1, 1, 0, 1), json.dumps([commit("a1", "ann_lee")]))]
+    report, t, _ = _sync(spark, tmp_path_factory, rows)
+    assert [(r.sha, r.repo_id) for r in t["commits"].collect()] == [("a1", 1)]
+    assert report["commits"] == (0, 0)
+    # Repository 2 is stamped by its own snapshot, repository 1 gains nothing.
+    stamps = {r.id: r.last_synced_at for r in t["repositories"].collect()}
+    assert stamps == {1: dt(2025, 1, 1), 2: RUN_TS}
+
+
+def test_login_collision_is_reported_by_the_audit(spark, tmp_path_factory):
+    rows = [(1, 1, "repository", 1, 200, dt(2025, 1, 1), _repo(1)),
+            (1, 1, "contributors", 1, 200, dt(2025, 1, 1, 0, 1), json.dumps([{"id": 15, "login": "idle"}]))]
+    _, _, out = _sync(spark, tmp_path_factory, rows)
+    audit = spark.read.parquet(f"{out}/v000001/integrity_audit.parquet")
+    assert ("contributors", "unique:login", "idle") in {tuple(r) for r in audit.collect()}
