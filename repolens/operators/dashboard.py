@@ -30,6 +30,11 @@ def _share_order() -> list:
     return [F.desc("total_commits"), F.asc("login"), F.asc("profile_url")]
 
 
+def first_repository_summary(repositories: DataFrame, commits: DataFrame) -> DataFrame:
+    """repo_summary (with id) of the repository with the smallest id; no row when there is none."""
+    return _first_repository_summary(repositories, commits)
+
+
 def _first_repository_summary(repositories: DataFrame, commits: DataFrame) -> DataFrame:
     """repo_summary of the repository with the smallest id (no row when there is none)."""
     first = smallest_id(repositories)
@@ -41,7 +46,11 @@ def _first_repository_summary(repositories: DataFrame, commits: DataFrame) -> Da
 
 def dashboard_kpis(repositories: DataFrame, commits: DataFrame, languages: DataFrame) -> DataFrame:
     """One row: the first repository's commits, contributors, formatted counters and the language row count."""
-    summary = _first_repository_summary(repositories, commits)
+    return kpis_from_summary(_first_repository_summary(repositories, commits), languages)
+
+
+def kpis_from_summary(summary: DataFrame, languages: DataFrame) -> DataFrame:
+    """dashboard_kpis from the first repository's summary row (none when there is no repository)."""
     # One struct-valued scalar subquery: NULL fields when there is no repository.
     repo = summary.select(
         F.struct("total_commits", "total_contributors", "stars", "forks", "open_issues").alias("r")
@@ -76,7 +85,12 @@ FROM s LEFT JOIN r ON true
 
 def dashboard_leaderboard(contributors: DataFrame, commits: DataFrame, n: int = 15) -> DataFrame:
     """The first n rows of contributor_shares with a 1-based position and date texts."""
-    top = contributor_shares(contributors, commits).limit(n)
+    return leaderboard_from_shares(contributor_shares(contributors, commits), n)
+
+
+def leaderboard_from_shares(shares: DataFrame, n: int = 15) -> DataFrame:
+    """dashboard_leaderboard from contributor_shares rows."""
+    top = shares.orderBy(*_share_order()).limit(n)
     position = F.row_number().over(Window.orderBy(*_share_order())).cast("int")
     return top.select(
         position.alias("position"),
@@ -90,7 +104,12 @@ def dashboard_leaderboard(contributors: DataFrame, commits: DataFrame, n: int =
 
 def dashboard_months(commits: DataFrame, n: int = 18) -> DataFrame:
     """The n latest months that have commits, returned oldest first."""
-    latest = monthly_commits(commits).limit(n)
+    return months_from_monthly(monthly_commits(commits), n)
+
+
+def months_from_monthly(monthly: DataFrame, n: int = 18) -> DataFrame:
+    """dashboard_months from monthly_commits rows."""
+    latest = monthly.orderBy(F.desc("month")).limit(n)
     return latest.select("month", "commit_count").orderBy("month")
 
 
@@ -119,12 +138,21 @@ LIMIT 15
 
 def dashboard_languages(languages: DataFrame) -> DataFrame:
     """(language, percentage) for every row of language_breakdown, same order."""
-    return language_breakdown(languages).select("language", "percentage")
+    return languages_from_breakdown(language_breakdown(languages))
+
+
+def languages_from_breakdown(breakdown: DataFrame) -> DataFrame:
+    """dashboard_languages from language_breakdown rows."""
+    return breakdown.select("language", "percentage")
 
 
 def summary_json(repositories: DataFrame, commits: DataFrame) -> DataFrame:
     """The first repository's summary as one JSON object, or ``{}`` without repositories."""
-    summary = _first_repository_summary(repositories, commits)
+    return summary_json_from_summary(_first_repository_summary(repositories, commits), repositories)
+
+
+def summary_json_from_summary(summary: DataFrame, repositories: DataFrame) -> DataFrame:
+    """summary_json from the first repository's summary row."""
     obj = F.to_json(F.struct(*REPO_SUMMARY_COLUMNS), JSON_OPTIONS)
     anchor = repositories.agg(F.min("id").alias("id"))
     return anchor.join(summary, "id", "left").select(
@@ -134,8 +162,13 @@ def summary_json(repositories: DataFrame, commits: DataFrame) -> DataFrame:
 
 def contributors_json(contributors: DataFrame, commits: DataFrame, n: int = 20) -> DataFrame:
     """The first n rows of contributor_shares as one JSON array, in report order."""
+    return contributors_json_from_shares(contributor_shares(contributors, commits), n)
+
+
+def contributors_json_from_shares(shares: DataFrame, n: int = 20) -> DataFrame:
+    """contributors_json from contributor_shares rows."""
     fields = ["login", "profile_url", "total_commits", "first_commit", "latest_commit", "commit_percentage"]
-    top = contributor_shares(contributors, commits).limit(n)
+    top = shares.orderBy(*_share_order()).limit(n)
     position = F.row_number().over(Window.orderBy(*_share_order()))
     items = top.select(F.struct(position.alias("pos"), F.struct(*fields).alias("item")).alias("e"))
     collected = items.agg(F.sort_array(F.collect_list("e")).alias("es"))

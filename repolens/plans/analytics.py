@@ -143,16 +143,26 @@ DATASETS = [
 ]
 
 
-def dashboard_datasets(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six datasets of the dashboard page and its API routes, all from the same tables."""
+def dashboard_datasets(tables: Mapping[str, DataFrame], materialize: bool = False) -> dict[str, DataFrame]:
+    """The six datasets of the dashboard page and its API routes, all from the same tables.
+
+    The contributor shares and the first repository's summary each feed two
+    datasets; they are computed once (and checkpointed with
+    ``materialize``), so the commits table is de-duplicated once per refresh
+    rather than once per dataset.
+    """
     repos, people, commits, langs = (tables[n] for n in ("repositories", "contributors", "commits", "languages"))
+    shares = reports.contributor_shares(people, commits)
+    summary = dash.first_repository_summary(repos, commits)
+    if materialize:
+        shares, summary = shares.checkpoint(), summary.checkpoint()
     return {
-        "dashboard_kpis": dash.dashboard_kpis(repos, commits, langs),
-        "dashboard_leaderboard": dash.dashboard_leaderboard(people, commits, 15),
-        "dashboard_months": dash.dashboard_months(commits, 18),
-        "dashboard_languages": dash.dashboard_languages(langs),
-        "summary_json": dash.summary_json(repos, commits),
-        "contributors_json": dash.contributors_json(people, commits, 20),
+        "dashboard_kpis": dash.kpis_from_summary(summary, langs),
+        "dashboard_leaderboard": dash.leaderboard_from_shares(shares, 15),
+        "dashboard_months": dash.months_from_monthly(reports.monthly_commits(commits), 18),
+        "dashboard_languages": dash.languages_from_breakdown(reports.language_breakdown(langs)),
+        "summary_json": dash.summary_json_from_summary(summary, repos),
+        "contributors_json": dash.contributors_json_from_shares(shares, 20),
     }
 
 
@@ -168,7 +178,7 @@ def dashboard_refresh(spark: SparkSession, root: str, out_root: str | None = Non
     out = out_root or scratch_path(spark, "dashboard")
     tables = load_tables(spark, root, ["repositories", "contributors", "commits", "languages"])
     counts = []
-    for name, df in dashboard_datasets(tables).items():
+    for name, df in dashboard_datasets(tables, materialize=True).items():
         path = f"{out}/{name}"
         if name.endswith("_json"):
             df.coalesce(1).write.mode("overwrite").text(path)
