@@ -165,3 +165,10 @@ def test_assign_ids_are_consecutive_in_order(spark):
     assert got == [(42 + i, f"k{i:03d}") for i in range(500)]
     empty = spark.createDataFrame([], "id bigint")
     assert [r.id for r in assign_ids(empty, new.limit(3), ["name"]).collect()] == [1, 2, 3]
+
+
+def test_dashboard_without_repositories(t):
+    none = t["repositories"].where("id < 0")
+    kpis = [tuple(r) for r in dashboard.dashboard_kpis(none, t["commits"], t["languages"]).collect()]
+    assert kpis == [(None, None, "—", "—", "—", 5)]
+    assert dashboard.summary_json(none, t["commits"]).first().json == "{}"
