@@ -130,3 +130,7 @@ def commit_hour_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
     return activity.contributor_retention(*_t(spark, root, "commits"))
+
+
+def repo_contributor_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.repo_contributor_retention(*_t(spark, root, "commits"))

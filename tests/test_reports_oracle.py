@@ -39,6 +39,12 @@ CASES = [
     ("dashboard_languages", report_jobs.dashboard_languages, dashboard.DASHBOARD_LANGUAGES_SQL, True),
     ("dashboard_leaderboard", report_jobs.dashboard_leaderboard, dashboard.DASHBOARD_LEADERBOARD_SQL, True),
     ("contributor_retention", report_jobs.contributor_retention, activity.CONTRIBUTOR_RETENTION_SQL, False),
+    (
+        "repo_contributor_retention",
+        report_jobs.repo_contributor_retention,
+        activity.REPO_CONTRIBUTOR_RETENTION_SQL,
+        False,
+    ),
     ("check_unique", load_jobs.check_unique, integrity.CHECK_UNIQUE_SQL, False),
     ("check_foreign_keys", load_jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL, False),
 ]
