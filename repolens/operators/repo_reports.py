@@ -8,7 +8,7 @@ totals are windows partitioned by ``repo_id`` over already-aggregated rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.numeric import percent_of
@@ -180,3 +180,83 @@ SELECT r.id AS repo_id, r.full_name,
        coalesce(l.n, 0)::BIGINT AS languages_count
 FROM repositories r LEFT JOIN s ON s.repo_id = r.id LEFT JOIN l ON l.repo_id = r.id
 """
+
+
+def stale_repositories(
+    repositories: DataFrame,
+    commits: DataFrame,
+    sync_log: DataFrame,
+    max_age_days: int = 30,
+    as_of: Column | None = None,
+) -> DataFrame:
+    """Repositories whose newest commit or newest sync is older than ``max_age_days``, to plan the next syncs.
+
+    The newest sync of a repository is the later of its ``last_synced_at``
+    and its newest sync-log row. ``as_of`` defaults to the latest sync the
+    warehouse records anywhere, so the report is about the data, not the
+    wall clock. A repository with no dated commit or never synced counts as
+    stale on that side (its age is null). Ages are whole days (floor); a
+    commit dated after ``as_of`` has a negative age and is not stale.
+    Both per-repository maxima are partial aggregates, so a repository
+    holding most commits costs one combined row per task before the
+    shuffle; the as-of time is a scalar subquery.
+    """
+    newest_commit = (
+        commits.where(F.col("committed_at").isNotNull())
+        .groupBy(F.col("repo_id").alias("id"))
+        .agg(F.max("committed_at").alias("last_commit_at"))
+    )
+    logged = sync_log.groupBy(F.col("repo_id").alias("id")).agg(F.max("synced_at").alias("logged_sync_at"))
+    if as_of is None:
+        as_of = F.greatest(
+            sync_log.agg(F.max("synced_at")).scalar(), repositories.agg(F.max("last_synced_at")).scalar()
+        )
+    joined = (
+        repositories.select("id", "full_name", "last_synced_at")
+        .join(newest_commit, "id", "left")
+        .join(logged, "id", "left")
+        .select(
+            "id",
+            "full_name",
+            "last_commit_at",
+            F.greatest("last_synced_at", "logged_sync_at").alias("last_synced_at"),
+            as_of.alias("as_of"),
+        )
+    )
+
+    def age(ts: str) -> Column:
+        return F.floor((F.unix_micros(F.col("as_of")) - F.unix_micros(F.col(ts))) / F.lit(86_400_000_000)).cast("int")
+
+    aged = joined.select(
+        "id",
+        "full_name",
+        "last_commit_at",
+        "last_synced_at",
+        age("last_commit_at").alias("commit_age_days"),
+        age("last_synced_at").alias("sync_age_days"),
+    )
+    stale_commit = F.coalesce(F.col("commit_age_days") > max_age_days, F.lit(True))
+    stale_sync = F.coalesce(F.col("sync_age_days") > max_age_days, F.lit(True))
+    return aged.select("*", stale_commit.alias("stale_commit"), stale_sync.alias("stale_sync")).where(
+        F.col("stale_commit") | F.col("stale_sync")
+    )
+
+
+STALE_REPOSITORIES_SQL = """
+WITH c AS (SELECT repo_id AS id, max(committed_at) AS last_commit_at FROM commits
+           WHERE committed_at IS NOT NULL GROUP BY 1),
+l AS (SELECT repo_id AS id, max(synced_at) AS logged_sync_at FROM sync_log GROUP BY 1),
+clock AS (SELECT greatest((SELECT max(synced_at) FROM sync_log), (SELECT max(last_synced_at) FROM repositories)) AS as_of),
+j AS (
+  SELECT r.id, r.full_name, c.last_commit_at, greatest(r.last_synced_at, l.logged_sync_at) AS last_synced_at,
+         (SELECT as_of FROM clock) AS as_of
+  FROM repositories r LEFT JOIN c USING (id) LEFT JOIN l USING (id)
+), a AS (
+  SELECT id, full_name, last_commit_at, last_synced_at,
+         CAST(floor((epoch_us(as_of) - epoch_us(last_commit_at)) / 86400000000) AS INTEGER) AS commit_age_days,
+         CAST(floor((epoch_us(as_of) - epoch_us(last_synced_at)) / 86400000000) AS INTEGER) AS sync_age_days
+  FROM j
+)
+SELECT *, coalesce(commit_age_days > 30, true) AS stale_commit, coalesce(sync_age_days > 30, true) AS stale_sync
+FROM a WHERE coalesce(commit_age_days > 30, true) OR coalesce(sync_age_days > 30, true)
+"""

@@ -134,3 +134,7 @@ def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def repo_contributor_retention(spark: SparkSession, root: str) -> DataFrame:
     return activity.repo_contributor_retention(*_t(spark, root, "commits"))
+
+
+def stale_repositories(spark: SparkSession, root: str, max_age_days: int = 30) -> DataFrame:
+    return rr.stale_repositories(*_t(spark, root, "repositories", "commits", "sync_log"), max_age_days=max_age_days)

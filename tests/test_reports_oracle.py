@@ -45,6 +45,7 @@ CASES = [
         activity.REPO_CONTRIBUTOR_RETENTION_SQL,
         False,
     ),
+    ("stale_repositories", report_jobs.stale_repositories, repo_reports.STALE_REPOSITORIES_SQL, False),
     ("check_unique", load_jobs.check_unique, integrity.CHECK_UNIQUE_SQL, False),
     ("check_foreign_keys", load_jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL, False),
 ]
