@@ -1,0 +1,27 @@
+"""Connected components of a graph of links, by repeated joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links(a, b)``; a component is named after its smallest node.
+
+    Each round gives a node the smallest name among its neighbours and then the
+    name that this one has itself, so the distance covered doubles. Rounds end
+    when nothing changes; neither links nor names reach the driver.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    names = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("name"))
+    names = names.checkpoint()
+    while True:
+        near = both.join(names, both["b"] == names["node"]).groupBy("a").agg(F.min("name").alias("near"))
+        met = names.join(near, names["node"] == near["a"]).select("node", "name", F.least("name", "near").alias("next"))
+        target = names.select(F.col("node").alias("next"), F.col("name").alias("beyond"))
+        moved = met.join(target, "next").select("node", "name", F.least("next", "beyond").alias("next")).checkpoint()
+        changed = not moved.where("next <> name").isEmpty()
+        names = moved.select("node", F.col("next").alias("name"))
+        if not changed:
+            return names.select("node", F.col("name").alias("component"))
