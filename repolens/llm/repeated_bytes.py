@@ -148,12 +148,12 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     task = Task(_bytes, _near(repeated_blocks(docs)), STRING_BYTES, _ANCHOR_BYTES)
-    ranges = repeated_ranges(docs, task, earlier_only=False, narrow=_LONG_ANCHOR_BYTES)
+    ranges = repeated_ranges(docs, task, (_LONG_ANCHOR_BYTES,), earlier_only=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, at in blocks(batch.column(1)):
-                gone = covered(batch.column(2)[rows], at)
+            for rows, data, at in blocks(batch.column(2)):
+                gone = covered(batch.column(3)[rows], at)
                 removed, begins = (np.append(0, np.cumsum(x)) for x in (gone, gone & ~np.append(False, gone[:-1])))
                 first = at[:-1][at[:-1] < at[1:]]
                 joined = np.zeros(len(at) - 1, np.int64)  # a stretch that begins with its text

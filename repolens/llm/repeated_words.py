@@ -55,13 +55,13 @@ def without_repeated_words(docs: DataFrame) -> DataFrame:
     while length < WINDOW_WORDS:
         levels.append((length, repeated_keys(docs, Task(_words, _survivors(levels), WINDOW_WORDS, length))))
         length *= 2
-    ranges = repeated_ranges(docs, Task(_words, _survivors(levels), WINDOW_WORDS, FIRST_LEVEL), earlier_only=True)
+    ranges = repeated_ranges(docs, Task(_words, _survivors(levels), WINDOW_WORDS, FIRST_LEVEL), (2 * FIRST_LEVEL,), earlier_only=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, at in blocks(batch.column(1)):
+            for rows, data, at in blocks(batch.column(2)):
                 words = split_words(data, at)
-                gone = covered(batch.column(2)[rows], words.first)
+                gone = covered(batch.column(3)[rows], words.first)
                 texts = []
                 for low, high in zip(words.first[:-1], words.first[1:], strict=True):
                     kept = low + np.flatnonzero(~gone[low:high])

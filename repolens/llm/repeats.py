@@ -7,7 +7,8 @@ windows mostly share theirs, so one row can stand for a whole run of windows:
 
 * Runs that agree in all their units settle all their windows at once.
 * Where runs share an anchor but differ somewhere, one example of each kind is
-  looked at window by window.
+  looked at again with longer anchors, which makes its runs shorter. The last
+  anchor is the window itself.
 
 Rows that travel are keys and places, never text.
 """
@@ -15,6 +16,7 @@ Rows that travel are keys and places, never text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -111,122 +113,92 @@ def repeated_keys(docs: DataFrame, task: Task) -> KeySet:
     return KeySet(found.groupBy("key").count().where("count > 1"), "key")
 
 
-def _runs(units: Units, task: Task) -> tuple[np.ndarray, ...]:
-    """(anchor key, first window's key, last window's key, first window, windows after it, text) of each run."""
-    if len(units.codes) < task.size:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.uint64, np.int64, np.int64, np.int64))
-    keys, place = anchors(units, task.size, task.gram)
-    windows = np.flatnonzero(task.likely(units, inside(units, task.size)))
-    new = np.ones(len(windows), bool)
-    new[1:] = (np.diff(windows) > 1) | (np.diff(place[windows]) != 0)
-    start = windows[new]
-    last = windows[np.append(np.flatnonzero(new)[1:], len(windows)) - 1] if len(windows) else windows
-    whole = run_keys(units.codes, task.size)
-    text = np.searchsorted(units.first, start, "right") - 1
-    return keys[place[start]], whole[start], whole[last], start, last - start, text
+def _listed(units: Units, size: int, lists: pa.Array) -> np.ndarray:
+    """True for the windows that the (start, more) runs listed for each text hold."""
+    marks = np.zeros(max(0, len(units.codes) - size + 1) + 1, np.int64)
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    flat = lists.flatten()
+    start = flat.field("start").to_numpy() + units.first[owner]
+    np.add.at(marks, start, 1)
+    np.add.at(marks, start + flat.field("more").to_numpy() + 1, -1)
+    return np.cumsum(marks)[:-1] > 0
 
 
-def repeated_ranges(docs: DataFrame, task: Task, earlier_only: bool, narrow: int | None = None) -> DataFrame:
-    """(doc_id, text_key, ranges): the unit ranges of each text that repeated windows cover.
+def _runs(texts: DataFrame, task: Task) -> DataFrame:
+    """Each run of windows with one anchor: its place, and the keys of its anchor, first and last window.
 
-    With ``earlier_only`` the first occurrence, by ``doc_id`` and place, does
-    not count as repeated. ``narrow`` is the size of a longer anchor that the
-    windows looked at one by one must share first.
+    ``texts`` may list the runs of an earlier look, whose windows alone count then.
     """
-    place = "struct(doc_id, text_key, start)"
+    names = ["doc_id", "text_key", "anchor", "head", "tail", "start", "more"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, at in blocks(batch.column(2), _BLOCK_BYTES):
                 units = task.split(data, at)
-                anchor, head, tail, start, more, text = _runs(units, task)
+                if len(units.codes) < task.size:
+                    continue
+                if batch.num_columns > 3:
+                    windows = np.flatnonzero(_listed(units, task.size, batch.column(3)[rows]))
+                else:
+                    windows = np.flatnonzero(task.likely(units, inside(units, task.size)))
+                keys, place = anchors(units, task.size, task.gram)
+                whole = run_keys(units.codes, task.size)
+                text = np.searchsorted(units.first, windows, "right") - 1
+                new = np.ones(len(windows), bool)
+                new[1:] = (np.diff(windows) > 1) | (np.diff(place[windows]) != 0) | (np.diff(text) != 0)
+                start, text = windows[new], text[new]
+                last = windows[np.append(np.flatnonzero(new)[1:], len(windows)) - 1] if len(windows) else windows
+                found = [keys[place[start]], whole[start], whole[last]]
+                columns = [*(k.view(np.int64) for k in found), start - units.first[text], last - start]
                 ids = [batch.column(c)[rows].take(pa.array(text)) for c in (0, 1)]
-                columns = [*(k.view(np.int64) for k in (anchor, head, tail)), start - units.first[text], more]
-                names = ["doc_id", "text_key", "anchor", "head", "tail", "start", "more"]
                 yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, columns)], names)
 
-    schema = "doc_id long, text_key long, anchor long, head long, tail long, start long, more long"
-    runs = _keyed(docs).mapInArrow(scan, schema).checkpoint()
-    kind = ["anchor", "head", "tail", "more"]
-    kinds = runs.groupBy(*kind).agg(F.expr(f"min({place})").alias("first"), F.count("*").alias("runs")).checkpoint()
-    settled = runs.join(kinds.where("runs > 1"), kind)
-    if earlier_only:
-        settled = settled.where(~F.expr(f"{place} <=> first"))
-    settled = settled.select("doc_id", "text_key", "start", (F.col("start") + F.col("more") + task.size).alias("end"))
+    return texts.mapInArrow(scan, ", ".join(f"{n} long" for n in names))
+
 
-    open_anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("runs").alias("least"))
-    open_anchors = open_anchors.where("kinds > 1" if earlier_only else "kinds > 1 and least = 1")
-    examples = kinds.join(open_anchors, "anchor", "left_semi")
-    texts_to_see = KeySet(examples, "first.text_key")
+def _texts_with(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join a list per text to the texts; those that surely have none take no part in the shuffle."""
+    known = KeySet(lists, "text_key")
 
     @F.pandas_udf("boolean")
-    def has_example(key: pd.Series) -> pd.Series:
-        return pd.Series(texts_to_see.has(key.to_numpy()))
-
-    wanted = examples.groupBy("first.doc_id", "first.text_key").agg(
-        F.collect_set(F.struct("first.start", "more")).alias("runs")
-    )
-    seen = (
-        _keyed(docs)
-        .where(has_example("text_key"))
-        .alias("d")
-        .join(wanted.alias("w"), F.expr("d.text_key = w.text_key and d.doc_id <=> w.doc_id"))
-        .select("d.doc_id", "d.text_key", "text", "runs")
-    )
-    singles = _single_windows(seen, task, narrow)
-    counted = singles.groupBy("key", "anchor").agg(F.expr(f"min({place})").alias("first"), F.count("*").alias("n"))
-    again = singles.join(counted.where("n > 1"), ["key", "anchor"])
-    if earlier_only:
-        again = again.where(~F.expr(f"{place} <=> first"))
-    again = again.select("doc_id", "text_key", "start", (F.col("start") + task.size).alias("end"))
-    return settled.union(again).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("ranges")
-    )
-
-
-def _single_windows(seen: DataFrame, task: Task, narrow: int | None) -> DataFrame:
-    """(doc_id, text_key, key, anchor, start) of every window in the listed runs of each text."""
-
-    def windows_of(units: Units, lists: pa.Array) -> np.ndarray:
-        """True for the windows that a listed run holds."""
-        chosen = np.zeros(max(0, len(units.codes) - task.size + 1) + 1, np.int64)
-        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        flat = lists.flatten()
-        start = flat.field("start").to_numpy() + units.first[owner]
-        np.add.at(chosen, start, 1)
-        np.add.at(chosen, start + flat.field("more").to_numpy() + 1, -1)
-        return np.cumsum(chosen)[:-1] > 0
-
-    def long_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, at in blocks(batch.column(2), _BLOCK_BYTES):
-                units = task.split(data, at)
-                keys, place = anchors(units, task.size, narrow)
-                chosen = np.zeros(len(keys), bool)
-                chosen[place[windows_of(units, batch.column(3)[rows])]] = True
-                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64))], ["key"])
+    def may_have(key: pd.Series) -> pd.Series:
+        return pd.Series(known.has(key.to_numpy()))
 
-    shared = None
-    if narrow:
-        seen = seen.checkpoint()
-        shared = KeySet(seen.mapInArrow(long_anchors, "key long").groupBy("key").count().where("count > 1"), "key")
+    keyed, column = _keyed(docs).withColumn("hit", may_have("text_key")), lists.columns[-1]
+    same = F.expr("d.text_key = l.text_key and d.doc_id <=> l.doc_id")
+    hit = keyed.where("hit").alias("d").join(lists.alias("l"), same, how)
+    hit = hit.select("d.doc_id", "d.text_key", "text", column)
+    if how == "inner":
+        return hit
+    none = F.lit(None).cast(lists.schema[column].dataType).alias(column)
+    return hit.union(keyed.where("not hit").select("doc_id", "text_key", "text", none))
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, at in blocks(batch.column(2), _BLOCK_BYTES):
-                units = task.split(data, at)
-                chosen = np.flatnonzero(windows_of(units, batch.column(3)[rows]))
-                if shared is not None:
-                    keys, place = anchors(units, task.size, narrow)
-                    chosen = chosen[shared.has(keys[place[chosen]])]
-                keys, place = anchors(units, task.size, task.gram)
-                text = np.searchsorted(units.first, chosen, "right") - 1
-                ids = [batch.column(c)[rows].take(pa.array(text)) for c in (0, 1)]
-                found = [run_keys(units.codes, task.size)[chosen].view(np.int64), keys[place[chosen]].view(np.int64)]
-                columns = [*ids, *map(pa.array, found), pa.array(chosen - units.first[text])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "key", "anchor", "start"])
 
-    return seen.mapInArrow(single, "doc_id long, text_key long, key long, anchor long, start long").checkpoint()
+def repeated_ranges(docs: DataFrame, task: Task, longer: tuple[int, ...], earlier_only: bool) -> DataFrame:
+    """(doc_id, text_key, ranges): the unit ranges of each text that repeated windows cover.
+
+    ``longer`` has the anchor sizes of the further looks. With ``earlier_only``
+    the first occurrence, by ``doc_id`` and place, does not count as repeated.
+    """
+    place, kind = "struct(doc_id, text_key, start)", ["anchor", "head", "tail", "more"]
+    texts, found = _keyed(docs), []
+    for gram in (task.gram, *longer, task.size):
+        runs = _runs(texts, task._replace(gram=gram)).checkpoint()
+        kinds = runs.groupBy(*kind).agg(F.expr(f"min({place})").alias("first"), F.count("*").alias("runs"))
+        kinds = kinds.checkpoint()
+        settled = runs.join(kinds.where("runs > 1"), kind)
+        if earlier_only:
+            settled = settled.where(~F.expr(f"{place} <=> first"))
+        end = (F.col("start") + F.col("more") + task.size).alias("end")
+        found.append(settled.select("doc_id", "text_key", "start", end))
+        if gram < task.size:
+            unlike = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("runs").alias("least"))
+            unlike = unlike.where("kinds > 1" if earlier_only else "kinds > 1 and least = 1")
+            examples = kinds.join(unlike, "anchor", "left_semi").groupBy("first.doc_id", "first.text_key")
+            lists = examples.agg(F.collect_set(F.struct("first.start", "more")).alias("runs")).checkpoint()
+            texts = _texts_with(docs, lists, "inner")
+    ranges = reduce(DataFrame.union, found).groupBy("doc_id", "text_key")
+    return ranges.agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def covered(ranges: pa.Array, first: np.ndarray) -> np.ndarray:
@@ -240,16 +212,5 @@ def covered(ranges: pa.Array, first: np.ndarray) -> np.ndarray:
 
 
 def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """(doc_id, text, ranges) for every row of ``docs``; only texts that may have ranges are shuffled."""
-    ranges = ranges.checkpoint()
-    touched = KeySet(ranges, "text_key")
-
-    @F.pandas_udf("boolean")
-    def may_have(key: pd.Series) -> pd.Series:
-        return pd.Series(touched.has(key.to_numpy()))
-
-    keyed = _keyed(docs).withColumn("hit", may_have("text_key"))
-    same = F.expr("d.text_key = r.text_key and d.doc_id <=> r.doc_id")
-    hit = keyed.where("hit").alias("d").join(ranges.alias("r"), same, "left").select("d.doc_id", "text", "ranges")
-    kind = ranges.schema["ranges"].dataType
-    return hit.union(keyed.where("not hit").select("doc_id", "text", F.lit(None).cast(kind).alias("ranges")))
+    """(doc_id, text_key, text, ranges) for every row of ``docs``, with null where a text has no range."""
+    return _texts_with(docs, ranges.checkpoint(), "left")
