@@ -22,14 +22,16 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, key: str | Column):
         keys = keys.select(F.expr(key).alias("key") if isinstance(key, str) else key.alias("key")).na.drop()
-        wanted = 32 * max(1, keys.count())
-        self.bits = min(MOST_BITS, max(16, wanted.bit_length()))
-        place = keys.select(F.shiftrightunsigned("key", 64 - self.bits).alias("place"))
+        place = keys.select(F.shiftrightunsigned("key", 64 - MOST_BITS).alias("place"))
         one = F.expr("shiftleft(1L, cast(place & 63 as int))")
-        found = place.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(one).alias("mask"))
+        rows = place.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(one).alias("mask")).toArrow()
+        # At most 2 ** 21 rows. A small set gets a small bitmap, which is faster to look into.
+        word, mask = rows["word"].to_numpy(), np.ascontiguousarray(rows["mask"].to_numpy())
+        row, bit = np.nonzero(np.unpackbits(mask.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+        self.bits = min(MOST_BITS, max(16, (32 * len(row)).bit_length()))
+        place = (word[row] * 64 + bit) >> (MOST_BITS - self.bits)
         self.words = np.zeros(1 << (self.bits - 6), np.int64)
-        rows = found.toArrow()  # at most 2 ** 21 rows
-        self.words[rows["word"].to_numpy()] = rows["mask"].to_numpy()
+        np.bitwise_or.at(self.words, place >> 6, np.int64(1) << (place & 63))
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         """True where a key may be in the set, always True where it is."""

@@ -35,7 +35,7 @@ STRING_BYTES = 400
 KEY_BYTES, NEIGHBOURS = 8, 64
 ROUNDS = 3
 
-_ANCHOR_BYTES, _LONG_ANCHOR_BYTES = 64, 384
+_ANCHOR_BYTES, _LONG_ANCHOR_BYTES = 256, 384
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 _SHARD_BYTES = 2 << 20
 

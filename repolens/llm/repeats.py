@@ -125,11 +125,11 @@ def _listed(units: Units, size: int, lists: pa.Array) -> np.ndarray:
 
 
 def _runs(texts: DataFrame, task: Task) -> DataFrame:
-    """Each run of windows with one anchor: its place, and the keys of its anchor, first and last window.
+    """Each run of windows with one anchor: its place, the key of its anchor and one of all it has.
 
     ``texts`` may list the runs of an earlier look, whose windows alone count then.
     """
-    names = ["doc_id", "text_key", "anchor", "head", "tail", "start", "more"]
+    names = ["doc_id", "text_key", "anchor", "kind", "start", "more"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,15 +141,25 @@ def _runs(texts: DataFrame, task: Task) -> DataFrame:
                     windows = np.flatnonzero(_listed(units, task.size, batch.column(3)[rows]))
                 else:
                     windows = np.flatnonzero(task.likely(units, inside(units, task.size)))
-                keys, place = anchors(units, task.size, task.gram)
-                whole = run_keys(units.codes, task.size)
-                text = np.searchsorted(units.first, windows, "right") - 1
-                new = np.ones(len(windows), bool)
-                new[1:] = (np.diff(windows) > 1) | (np.diff(place[windows]) != 0) | (np.diff(text) != 0)
-                start, text = windows[new], text[new]
-                last = windows[np.append(np.flatnonzero(new)[1:], len(windows)) - 1] if len(windows) else windows
-                found = [keys[place[start]], whole[start], whole[last]]
-                columns = [*(k.view(np.int64) for k in found), start - units.first[text], last - start]
+                if not len(windows):
+                    continue
+                # Only the stretches that these windows cover are hashed, each as a text of its own.
+                breaks = np.flatnonzero(np.diff(windows) > 1)
+                low, high = windows[np.append(0, breaks + 1)], windows[np.append(breaks, -1)] + task.size
+                first = np.append(0, np.cumsum(high - low))
+                unit = np.arange(first[-1]) + np.repeat(low - first[:-1], high - low)
+                parts = Units(units.codes[unit], first)
+                windows = np.flatnonzero(inside(parts, task.size))
+                keys, place = anchors(parts, task.size, task.gram)
+                whole = run_keys(parts.codes, task.size)
+                place, text = place[windows], np.searchsorted(units.first, unit[windows], "right") - 1
+                new = np.flatnonzero((np.diff(windows, prepend=-2) > 1) | (np.diff(place, prepend=-1) != 0)
+                                     | (np.diff(text, prepend=-1) != 0))
+                start, last, text = windows[new], windows[np.append(new[1:], len(windows)) - 1], text[new]
+                more = last - start
+                kind = mix(mix(whole[start] + more.astype(np.uint64)) + whole[last])
+                found = [keys[place[new]].view(np.int64), kind.view(np.int64)]
+                columns = [*found, unit[start] - units.first[text], more]
                 ids = [batch.column(c)[rows].take(pa.array(text)) for c in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, columns)], names)
 
@@ -180,11 +190,11 @@ def repeated_ranges(docs: DataFrame, task: Task, longer: tuple[int, ...], earlie
     ``longer`` has the anchor sizes of the further looks. With ``earlier_only``
     the first occurrence, by ``doc_id`` and place, does not count as repeated.
     """
-    place, kind = "struct(doc_id, text_key, start)", ["anchor", "head", "tail", "more"]
+    place, kind = "struct(doc_id, text_key, start)", ["anchor", "kind"]
     texts, found = _keyed(docs), []
     for gram in (task.gram, *longer, task.size):
         runs = _runs(texts, task._replace(gram=gram)).checkpoint()
-        kinds = runs.groupBy(*kind).agg(F.expr(f"min({place})").alias("first"), F.count("*").alias("runs"))
+        kinds = runs.groupBy(*kind).agg(F.expr(f"min({place})").alias("first"), F.first("more").alias("length"), F.count("*").alias("runs"))
         kinds = kinds.checkpoint()
         settled = runs.join(kinds.where("runs > 1"), kind)
         if earlier_only:
@@ -195,7 +205,7 @@ def repeated_ranges(docs: DataFrame, task: Task, longer: tuple[int, ...], earlie
             unlike = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("runs").alias("least"))
             unlike = unlike.where("kinds > 1" if earlier_only else "kinds > 1 and least = 1")
             examples = kinds.join(unlike, "anchor", "left_semi").groupBy("first.doc_id", "first.text_key")
-            lists = examples.agg(F.collect_set(F.struct("first.start", "more")).alias("runs")).checkpoint()
+            lists = examples.agg(F.collect_set(F.struct("first.start", F.col("length").alias("more"))).alias("runs")).checkpoint()
             texts = _texts_with(docs, lists, "inner")
     ranges = reduce(DataFrame.union, found).groupBy("doc_id", "text_key")
     return ranges.agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
