@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from repolens.llm.keyset import KeySet
 from repolens.llm.words import blocks, mix
+from repolens.session import scratch_path
 
 _BASE = 0xD1342543DE82EF95
 
@@ -91,6 +92,13 @@ class Task(NamedTuple):
     gram: int
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """The rows as Parquet in the shared checkpoint folder: places sorted by text take little room there."""
+    path = scratch_path(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
@@ -193,9 +201,9 @@ def repeated_ranges(docs: DataFrame, task: Task, longer: tuple[int, ...], earlie
     place, kind = "struct(doc_id, text_key, start)", ["anchor", "kind"]
     texts, found = _keyed(docs), []
     for gram in (task.gram, *longer, task.size):
-        runs = _runs(texts, task._replace(gram=gram)).checkpoint()
+        runs = _saved(_runs(texts, task._replace(gram=gram)))
         kinds = runs.groupBy(*kind).agg(F.expr(f"min({place})").alias("first"), F.first("more").alias("length"), F.count("*").alias("runs"))
-        kinds = kinds.checkpoint()
+        kinds = _saved(kinds)
         settled = runs.join(kinds.where("runs > 1"), kind)
         if earlier_only:
             settled = settled.where(~F.expr(f"{place} <=> first"))
@@ -205,7 +213,7 @@ def repeated_ranges(docs: DataFrame, task: Task, longer: tuple[int, ...], earlie
             unlike = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("runs").alias("least"))
             unlike = unlike.where("kinds > 1" if earlier_only else "kinds > 1 and least = 1")
             examples = kinds.join(unlike, "anchor", "left_semi").groupBy("first.doc_id", "first.text_key")
-            lists = examples.agg(F.collect_set(F.struct("first.start", F.col("length").alias("more"))).alias("runs")).checkpoint()
+            lists = _saved(examples.agg(F.collect_set(F.struct("first.start", F.col("length").alias("more"))).alias("runs")))
             texts = _texts_with(docs, lists, "inner")
     ranges = reduce(DataFrame.union, found).groupBy("doc_id", "text_key")
     return ranges.agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
@@ -223,4 +231,4 @@ def covered(ranges: pa.Array, first: np.ndarray) -> np.ndarray:
 
 def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """(doc_id, text_key, text, ranges) for every row of ``docs``, with null where a text has no range."""
-    return _texts_with(docs, ranges.checkpoint(), "left")
+    return _texts_with(docs, _saved(ranges), "left")
