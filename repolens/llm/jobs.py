@@ -84,8 +84,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.scored(docs.select("doc_id", "text"), model).select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.col("_toxicity").alias("score"),
+        (F.col("_toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
 
 

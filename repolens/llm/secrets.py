@@ -169,10 +169,10 @@ def _joined(spans: Column) -> Column:
 
 
 def with_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``known`` and ``secrets``: sorted arrays of (start, rank, kind, end), ends exclusive, in code points.
+    """Add ``_known_spans`` and ``_secret_spans``: sorted arrays of (start, rank, kind, end), ends exclusive, in code points.
 
-    ``known`` has the matches of the three patterns, each kind leftmost and
-    without overlaps; ``secrets`` adds the tokens of kind ``random`` that no
+    ``_known_spans`` has the matches of the three patterns, each kind leftmost and
+    without overlaps; ``_secret_spans`` adds the tokens of kind ``random`` that no
     known match touches. A null text has the spans of an empty one: none. All
     columns and rows of the input stay.
     """
@@ -182,18 +182,18 @@ def with_secrets(docs: DataFrame) -> DataFrame:
         _matches(text, "random", TOKEN, 0, 20, keep_text=True),
         lambda t: t["token"].rlike("[0-9]") & t["token"].rlike("[A-Za-z]"),
     )
-    tested = F.transform("_tokens", lambda t: F.struct(t.alias("span"), _tested(t["token"]).alias("test")))
-    found = docs.withColumns({"known": known, "_tokens": mixed}).withColumn("_tokens", tested)
-    levels = _levels(found.select(F.explode("_tokens.test").alias("test")).where("test.looks_random"))
-    apart = lambda t: ~F.exists("known", lambda k: (k["start"] < t["span"]["end"]) & (t["span"]["start"] < k["end"]))
+    tested = F.transform("_token_spans", lambda t: F.struct(t.alias("span"), _tested(t["token"]).alias("test")))
+    found = docs.withColumns({"_known_spans": known, "_token_spans": mixed}).withColumn("_token_spans", tested)
+    levels = _levels(found.select(F.explode("_token_spans.test").alias("test")).where("test.looks_random"))
+    apart = lambda t: ~F.exists("_known_spans", lambda k: (k["start"] < t["span"]["end"]) & (t["span"]["start"] < k["end"]))
     kept = F.filter(
-        "_tokens",
+        "_token_spans",
         lambda t: t["test"]["looks_random"] & (t["test"]["bin"] >= levels[t["test"]["length_class"]]) & apart(t),
     )
     added = F.transform(
         kept, lambda t: F.struct(*(t["span"][c].alias(c) for c in ("start", "rank", "kind", "end")))
     )
-    return found.withColumn("secrets", F.array_sort(F.concat("known", added))).drop("_tokens")
+    return found.withColumn("_secret_spans", F.array_sort(F.concat("_known_spans", added))).drop("_token_spans")
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
@@ -201,12 +201,12 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
     A span reads ``kind:start:end``; spans are in order of start, then kind.
     """
-    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("_known_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return with_secrets(docs.select("doc_id", "text")).select(
         "doc_id",
         *(count(kind) for kind, *_ in KNOWN),
-        F.sha2(_joined(F.col("known")).cast("binary"), 256).alias("base_sha256"),
-        _joined(F.col("secrets")).alias("spans"),
+        F.sha2(_joined(F.col("_known_spans")).cast("binary"), 256).alias("base_sha256"),
+        _joined(F.col("_secret_spans")).alias("spans"),
     )
 
 
@@ -224,9 +224,9 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), masked.alias("text"))
 
     rest = lambda s: F.concat(s["text"], F.substr("text", s["at"] + 1, F.length("text")))
-    changed = F.size("secrets") > 0
-    out = with_secrets(docs).withColumn("_masked", F.when(changed, F.aggregate("secrets", none, step, rest)))
+    changed = F.size("_secret_spans") > 0
+    out = with_secrets(docs).withColumn("_masked_text", F.when(changed, F.aggregate("_secret_spans", none, step, rest)))
     if "n_chars" in docs.columns:
-        length = F.length("_masked").cast(docs.schema["n_chars"].dataType)
+        length = F.length("_masked_text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return out.withColumn("text", F.when(changed, F.col("_masked")).otherwise(F.col("text"))).select(docs.columns)
+    return out.withColumn("text", F.when(changed, F.col("_masked_text")).otherwise(F.col("text"))).select(docs.columns)

@@ -181,7 +181,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_texts: int = MO
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """All columns of ``docs`` and ``toxicity``, from 0 to 1, of the whole text.
+    """All columns of ``docs`` and ``_toxicity``, from 0 to 1, of the whole text.
 
     A text without words, null included, gets the lowest score.
     """
@@ -192,6 +192,6 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             value = model.weights[0] + model.weights[1] * evidence(model, batch.column(where))
             value = 1 / (1 + np.exp(-np.clip(value, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], [*fields.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], [*fields.names, "_toxicity"])
 
-    return docs.mapInArrow(score, type(fields)([*fields.fields]).add("toxicity", "double"))
+    return docs.mapInArrow(score, type(fields)([*fields.fields]).add("_toxicity", "double"))
