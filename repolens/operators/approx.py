@@ -1,30 +1,34 @@
 """Approximate aggregates for very large commit tables.
 
-Distinct contributors are estimated with HyperLogLog++ sketches
-(``approx_count_distinct``), which merge map-side: a month or a repository
+Distinct contributors are estimated with HyperLogLog sketches
+(``hll_sketch_agg``), which merge map-side: a month or a repository
 holding a third of all commits costs one sketch per task, not one shuffle
 partition full of ids. Commit counts stay exact (distinct shas).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions.text import month_text
 from repolens.operators.commits import unique_commits
 
-#: Relative standard deviation asked of the sketches. 1% keeps every estimate
-#: within the 5% promised to readers with a wide margin (5 standard
-#: deviations); small groups are counted exactly by the sketch's sparse mode.
-SKETCH_RSD = 0.01
+#: Binary logarithm of a sketch's buckets: a standard deviation of about 0.7%.
+#: Small groups are kept as lists of hashes and so counted nearly exactly.
+SKETCH_BITS = 14
 
 #: Relative standard deviation of the total-commits estimate behind the
 #: heavy-hitter cut; the cut tolerates a 20% error.
 TOTAL_RSD = 0.05
 
 
-def approx_monthly_active_contributors(commits: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def _distinct(column: str, sketch_bits: int) -> Column:
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(sketch_bits)))
+    return F.coalesce(estimate, F.lit(0)).cast("bigint")
+
+
+def approx_monthly_active_contributors(commits: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Per UTC month: exact distinct commits and an estimate of distinct contributors."""
     return (
         unique_commits(commits, "contributor_id", "committed_at")
@@ -32,19 +36,19 @@ def approx_monthly_active_contributors(commits: DataFrame, rsd: float = SKETCH_R
         .groupBy(month_text("committed_at").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("commit_count"),
-            F.approx_count_distinct("contributor_id", rsd).alias("approx_active_contributors"),
+            _distinct("contributor_id", sketch_bits).alias("approx_active_contributors"),
         )
     )
 
 
-def approx_repo_contributor_counts(commits: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_repo_contributor_counts(commits: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Per repository: exact distinct commits and an estimate of distinct contributors."""
     return (
         unique_commits(commits, "repo_id", "contributor_id")
         .groupBy("repo_id")
         .agg(
             F.count(F.lit(1)).alias("commits"),
-            F.approx_count_distinct("contributor_id", rsd).alias("approx_contributors"),
+            _distinct("contributor_id", sketch_bits).alias("approx_contributors"),
         )
     )
 

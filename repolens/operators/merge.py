@@ -46,11 +46,6 @@ REPOSITORY_COLUMNS = [
 REPOSITORY_KEPT = ["name", "full_name", "description", "url", "default_branch", "created_at"]
 REPOSITORY_UPDATED = ["stars", "forks", "open_issues", "updated_at"]
 
-#: Landed batches of at most this many capped commit rows (about 64 MB of
-#: shas) probe the stored commits through a broadcast of their shas instead
-#: of shuffling the stored table; callers count the batch first.
-SMALL_PROBE_ROWS = 2_000_000
-
 CONTRIBUTOR_COLUMNS = ["id", "login", "avatar_url", "profile_url", "type"]
 CONTRIBUTOR_UPDATED = ["login", "avatar_url", "profile_url"]
 
@@ -80,12 +75,14 @@ def _first_last(incoming: DataFrame, key: list[str], order: list[str], first: li
 # ---------------------------------------------------------------- commits
 
 
-def cap_commits(parsed: DataFrame, max_commits: int = 1000) -> DataFrame:
-    """The first ``max_commits`` listed commits of each run in API order, repeats included.
+def cap_commits(parsed: DataFrame, max_commits: int | None = 1000) -> DataFrame:
+    """The first ``max_commits`` listed commits of each run in API order, repeats included; all with None.
 
     A per-run ``row_number`` with a filter runs as a group limit before the
     shuffle; a run's listing is bounded by the cap anyway.
     """
+    if max_commits is None:
+        return parsed
     order = Window.partitionBy("run_id").orderBy("page", "pos")
     return (
         parsed.withColumn("_rank", F.row_number().over(order))
@@ -94,6 +91,12 @@ def cap_commits(parsed: DataFrame, max_commits: int = 1000) -> DataFrame:
     )
 
 
+def commits_cut_by_cap(parsed: DataFrame, max_commits: int | None = 1000) -> DataFrame:
+    """(run_id, commits_cut) for every run of which :func:`cap_commits` leaves rows out."""
+    cut = F.count(F.lit(1)) - (F.count(F.lit(1)) if max_commits is None else F.lit(max_commits))
+    return parsed.groupBy("run_id").agg(cut.alias("commits_cut")).where("commits_cut > 0")
+
+
 def login_lookup(contributors: DataFrame) -> DataFrame:
     """login -> contributor id; when two ids share a login the larger id wins."""
     return (
@@ -133,21 +136,18 @@ def first_landing_per_sha(resolved: DataFrame) -> DataFrame:
     return firsts.select("sha", *[F.col(f"_r.{c}").alias(c) for c in ["run_id", "page", "pos", *carried]])
 
 
-def stored_shas(commits: DataFrame, shas: DataFrame, small_probe: bool = False) -> DataFrame:
+def stored_shas(commits: DataFrame, shas: DataFrame) -> DataFrame:
     """The distinct shas of ``shas`` that ``commits`` already holds.
 
-    With ``small_probe`` (the caller has bounded the landed batch) the landed
-    shas are broadcast and the stored table is scanned once without being
-    shuffled -- the plan that keeps a per-batch merge cheap against a huge
-    commits table.
+    Adaptive execution broadcasts the landed shas where their measured size is
+    small, so that the stored table is not shuffled.
     """
     probe = shas.select("sha").distinct()
-    probe = F.broadcast(probe) if small_probe else probe
     return commits.select("sha").join(probe, "sha", "left_semi").distinct()
 
 
 def insert_new_commits(
-    commits: DataFrame, resolved: DataFrame, run_ts: datetime | str | Column, small_probe: bool = False
+    commits: DataFrame, resolved: DataFrame, run_ts: datetime | str | Column
 ) -> DataFrame:
     """Rows to append to ``commits``: the first landing of every sha not yet stored.
 
@@ -155,7 +155,7 @@ def insert_new_commits(
     A stored sha is never updated, whatever repository it was stored under.
     """
     firsts = first_landing_per_sha(resolved)
-    known = stored_shas(commits, firsts, small_probe)
+    known = stored_shas(commits, firsts)
     return firsts.join(known, "sha", "left_anti").select(
         "sha",
         "repo_id",

@@ -184,7 +184,8 @@ def dashboard_refresh(spark: SparkSession, root: str, out_root: str | None = Non
             df.coalesce(1).write.mode("overwrite").text(path)
             written = spark.read.text(path)
         else:
-            df.coalesce(1).write.mode("overwrite").parquet(path)
+            small = name != "dashboard_languages"  # the others have a fixed number of rows
+            (df.coalesce(1) if small else df).write.mode("overwrite").parquet(path)
             written = spark.read.parquet(path)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows"))
     out_df = counts[0]

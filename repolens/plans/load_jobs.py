@@ -18,7 +18,15 @@ from repolens.plans.sync import DEFAULT_RUN_TS, Landing, open_landing, rebuild_w
 from repolens.plans.sync import sync_landed_runs as _sync_landed_runs
 from repolens.session import scratch_path, use_utc
 from repolens.sources import landing as land
-from repolens.sources.warehouse import load_tables, scan_table, table_path, write_table
+from repolens.sources.warehouse import (
+    load_tables,
+    manifest,
+    scan_table,
+    table_path,
+    version_folder,
+    write_table,
+    write_version,
+)
 
 
 def _landing(spark: SparkSession, root: str) -> Landing:
@@ -31,7 +39,15 @@ def _out(spark: SparkSession, out_root: str | None, label: str) -> str:
 
 
 def _written(spark: SparkSession, df: DataFrame, out_root: str, name: str, mode: str = "overwrite") -> DataFrame:
-    write_table(df, out_root, name, mode=mode)
+    """Write a table and read back what was written; a loaded warehouse gets it as its next version."""
+    current = manifest(spark, out_root)
+    if current is None:
+        write_table(df, out_root, name, mode=mode)
+        return scan_table(spark, out_root, name)
+    if mode == "append":
+        version = write_version(spark, out_root, {}, {name: (current[1].get(name, []), df)})
+        return spark.read.schema(df.schema).parquet(table_path(version_folder(out_root, version), name))
+    write_version(spark, out_root, {name: df})
     return scan_table(spark, out_root, name)
 
 
@@ -191,6 +207,10 @@ def repair_duplicate_commits(spark: SparkSession, root: str, out_root: str | Non
 
 
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out: str, names: list[str]) -> None:
+    """Write several tables; a loaded warehouse gets them together as its next version, or none of them."""
+    if manifest(spark, out) is not None:
+        write_version(spark, out, {name: tables[name] for name in names})
+        return
     for name in names:
         write_table(tables[name], out, name)
 

@@ -13,7 +13,7 @@ from repolens.operators import activity, approx
 from repolens.operators import dashboard as dash
 from repolens.operators import repo_reports as rr
 from repolens.operators import reports as rep
-from repolens.session import use_utc
+from repolens.session import scratch_path, use_utc
 from repolens.sources.warehouse import scan_table
 
 
@@ -104,12 +104,20 @@ def dashboard_languages(spark: SparkSession, root: str) -> DataFrame:
     return dash.dashboard_languages(*_t(spark, root, "languages"))
 
 
-def summary_json(spark: SparkSession, root: str) -> DataFrame:
-    return dash.summary_json(*_t(spark, root, "repositories", "commits"))
+def _served(spark: SparkSession, text: DataFrame, out_root: str | None, name: str) -> DataFrame:
+    """Write a route's one-row JSON text where the API serves it, and return it as written."""
+    path = f"{out_root or scratch_path(spark, 'routes')}/{name}"
+    text.coalesce(1).write.mode("overwrite").text(path)
+    return spark.read.text(path).toDF(*text.columns)
 
 
-def contributors_json(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return dash.contributors_json(*_t(spark, root, "contributors", "commits"), n=n)
+def summary_json(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return _served(spark, dash.summary_json(*_t(spark, root, "repositories", "commits")), out_root, "summary_json")
+
+
+def contributors_json(spark: SparkSession, root: str, n: int = 20, out_root: str | None = None) -> DataFrame:
+    text = dash.contributors_json(*_t(spark, root, "contributors", "commits"), n=n)
+    return _served(spark, text, out_root, "contributors_json")
 
 
 def approx_monthly_active_contributors(spark: SparkSession, root: str) -> DataFrame:

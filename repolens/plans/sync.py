@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.operators import derived, integrity, merge
-from repolens.operators.merge import SMALL_PROBE_ROWS, ts_literal
+from repolens.operators.merge import ts_literal
 from repolens.schemas import WAREHOUSE
 from repolens.session import use_utc
 from repolens.sources import landing as land
@@ -64,7 +64,7 @@ class Landing:
     def languages(self) -> DataFrame:
         return land.parse_languages(self.accepted)
 
-    def capped(self, max_commits: int = 1000) -> DataFrame:
+    def capped(self, max_commits: int | None = 1000) -> DataFrame:
         return merge.cap_commits(self.commits(), max_commits)
 
 
@@ -94,7 +94,7 @@ def merge_batch(
     tables: dict[str, DataFrame],
     batch: Landing,
     run_ts: datetime | str | Column = DEFAULT_RUN_TS,
-    max_commits: int = 1000,
+    max_commits: int | None = 1000,
     materialize: bool = False,
 ) -> BatchResult:
     """Apply one landed batch to the six tables (all contributors merge before any author resolves)."""
@@ -105,8 +105,7 @@ def merge_batch(
     merged_people = people.drop("_status")
     capped = batch.capped(max_commits)
     resolved = merge.attribute_commits(capped, merged_people)
-    small = materialize and resolved.count() <= SMALL_PROBE_ROWS
-    new_commits = merge.insert_new_commits(tables["commits"], resolved, run_ts, small_probe=small)
+    new_commits = merge.insert_new_commits(tables["commits"], resolved, run_ts)
     if materialize:
         new_commits = new_commits.checkpoint()
     repos = repos.join(
@@ -143,7 +142,7 @@ def sync_landed_runs(
     warehouse_root: str,
     out_root: str,
     run_ts: datetime | str = DEFAULT_RUN_TS,
-    max_commits: int = 1000,
+    max_commits: int | None = 1000,
 ) -> DataFrame:
     """Load every accepted landed run into the warehouse as one batch.
 
@@ -243,7 +242,7 @@ def attribute_as_of(capped: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def replay_landing(
-    tables: dict[str, DataFrame], batch: Landing, max_commits: int = 1000, materialize: bool = False
+    tables: dict[str, DataFrame], batch: Landing, max_commits: int | None = 1000, materialize: bool = False
 ) -> BatchResult:
     """The tables as applying each accepted run in run_id order would leave them.
 
@@ -289,7 +288,7 @@ def replay_landing(
 
 
 def rebuild_warehouse_from_landing(
-    spark: SparkSession, landing_path: str, warehouse_root: str, out_root: str, max_commits: int = 1000
+    spark: SparkSession, landing_path: str, warehouse_root: str, out_root: str, max_commits: int | None = 1000
 ) -> DataFrame:
     """Replay every accepted landed run in run order and write the resulting warehouse.
 

@@ -141,7 +141,9 @@ def judge_pages(responses: DataFrame) -> DataFrame:
     """
     page_w = Window.partitionBy("run_id", "endpoint", "page")
     listing = F.col("endpoint").isin("contributors", "commits")
-    parsed = F.try_parse_json("body")
+    # In brackets, text after the JSON value makes the body invalid or a second element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    parsed = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
     shape_ok, elements = _body_checks(F.col("_v"), F.col("endpoint"))
 
     judged = (

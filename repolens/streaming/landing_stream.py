@@ -125,7 +125,7 @@ def stored_commit_state(spark: SparkSession, paths: StreamPaths, commits: DataFr
 class _BatchWriter:
     """The foreachBatch function: keeps the outputs equal to a batch load of everything landed."""
 
-    def __init__(self, warehouse_root: str, paths: StreamPaths, max_commits: int):
+    def __init__(self, warehouse_root: str, paths: StreamPaths, max_commits: int | None):
         self.warehouse_root = warehouse_root
         self.paths = paths
         self.max_commits = max_commits
@@ -166,9 +166,7 @@ class _BatchWriter:
             ),
             # Landed shas of these runs already stored in the warehouse; a
             # sha's presence there never changes, so each is probed once.
-            "stored_hits": merge.stored_shas(
-                base["commits"], capped_now, small_probe=capped_now.count() <= merge.SMALL_PROBE_ROWS
-            ),
+            "stored_hits": merge.stored_shas(base["commits"], capped_now),
         }
         state = _replace_runs(spark, self.paths, batch_id, touched, per_run)
         capped = state["capped"]
@@ -284,11 +282,13 @@ def start_landing_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_commits: int | None = 1000,
 ):
     """Start the ingestion stream; returns the StreamingQuery.
 
     ``available_now`` processes every file present and stops (a scheduled
     run); otherwise the stream keeps running and picks up new files.
+    ``max_commits`` limits the commits taken from each run; None takes all.
     """
     use_utc(spark)
     reader = spark.readStream.schema(API_RESPONSES).option("pathGlobFilter", file_glob)
@@ -296,7 +296,7 @@ def start_landing_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
         reader.parquet(landing_dir)
-        .writeStream.foreachBatch(_BatchWriter(warehouse_root, paths, max_commits=1000))
+        .writeStream.foreachBatch(_BatchWriter(warehouse_root, paths, max_commits))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
