@@ -69,7 +69,8 @@ def refresh_contributor_summary(
 
     Touched ids are the non-null contributor ids of the inserted rows that
     exist in ``contributors``. Their counts are recounted as distinct shas
-    over ``commits`` plus the inserted rows; only those ids' commits are read.
+    over ``commits`` plus the inserted rows. Commits are counted per contributor
+    before they meet the touched ids, so a bot's commits are never shuffled by it.
     """
     touched = (
         new_commits.where(F.col("contributor_id").isNotNull())
@@ -77,12 +78,10 @@ def refresh_contributor_summary(
         .distinct()
         .join(contributors.select(F.col("id").alias("contributor_id"), "login"), "contributor_id")
     )
-    theirs = commits.select("sha", "contributor_id").join(touched.select("contributor_id"), "contributor_id", "left_semi")
-    fresh = new_commits.select("sha", "contributor_id").join(
-        touched.select("contributor_id"), "contributor_id", "left_semi"
-    )
+    columns = ["sha", "contributor_id"]
+    attributed = commits.select(*columns).unionByName(new_commits.select(*columns)).where("contributor_id is not null")
     counts = (
-        unique_commits(theirs.unionByName(fresh), "contributor_id")
+        unique_commits(attributed, "contributor_id")
         .groupBy("contributor_id")
         .agg(F.count(F.lit(1)).alias("total_commits"))
         .join(touched, "contributor_id")

@@ -225,7 +225,8 @@ def delete_contributors(tables: Tables, ids: Iterable[int] | DataFrame) -> tuple
         raise SummaryReferenceError("a contributor to delete still has a contributor_summary row")
     contributors, commits = tables["contributors"], tables["commits"]
     by_id = gone.withColumnRenamed("_del", "id")
-    hit_commit = commits.join(
+    # Unattributed commits have nothing to lose and stay out of the join.
+    hit_commit = commits.where("contributor_id is not null").join(
         gone.withColumnRenamed("_del", "contributor_id").withColumn("_hit", F.lit(True)), "contributor_id", "left"
     )
     new = dict(tables)
@@ -237,9 +238,10 @@ def delete_contributors(tables: Tables, ids: Iterable[int] | DataFrame) -> tuple
             else F.col(c)
             for c in commits.columns
         ]
-    )
+    ).unionByName(commits.where("contributor_id is null"))
     removed = contributors.join(by_id, "id", "left_semi").agg(F.count(F.lit(1)).alias("n"))
-    nulled = hit_commit.agg(F.count(F.when(F.col("_hit"), 1)).alias("n"))
+    held = commits.groupBy(F.col("contributor_id").alias("_del")).agg(F.count(F.lit(1)).alias("n"))
+    nulled = held.join(gone, "_del", "left_semi").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
     report = removed.select(
         F.lit("contributors").alias("table"), F.col("n").alias("rows_removed"), F.lit(0).cast("bigint").alias("rows_nulled")
     ).unionByName(

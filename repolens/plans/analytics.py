@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repolens.operators import dashboard as dash
 from repolens.operators import derived, reports
-from repolens.session import scratch_path, use_utc
+from repolens.session import scratch_path, use_checkpoints
 from repolens.sources.warehouse import load_tables, scan_table, write_table
 
 VIEWS = {
@@ -94,7 +94,7 @@ def register_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Non
 
 def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[str]:
     """Register the five report views; returns their names."""
-    use_utc(spark)
+    use_checkpoints(spark)
     for name, build in VIEWS.items():
         build(tables).createOrReplaceTempView(name)
     return list(VIEWS)
@@ -102,7 +102,7 @@ def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list
 
 def register_functions(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[str]:
     """Register the three report table functions over the given tables; returns their names."""
-    use_utc(spark)
+    use_checkpoints(spark)
     register_tables(spark, {n: tables[n] for n in ("commits", "contributors")})
     for statement in FUNCTIONS_SQL:
         spark.sql(statement)
@@ -123,7 +123,7 @@ def sql_report_functions(spark: SparkSession, root: str) -> DataFrame:
 
 def install_analytics(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Backfill the maintained summary, write it, and register the report views and functions."""
-    use_utc(spark)
+    use_checkpoints(spark)
     out = out_root or scratch_path(spark, "analytics")
     t = load_tables(spark, root, ["contributor_summary", "contributors", "commits", "repositories", "languages"])
     summary = derived.backfill_contributor_summary(t["contributor_summary"], t["contributors"], t["commits"])
@@ -174,7 +174,7 @@ def dashboard_refresh(spark: SparkSession, root: str, out_root: str | None = Non
     warehouse folders are never modified in place. The JSON datasets are
     written as text files where the API routes serve them.
     """
-    use_utc(spark)
+    use_checkpoints(spark)
     out = out_root or scratch_path(spark, "dashboard")
     tables = load_tables(spark, root, ["repositories", "contributors", "commits", "languages"])
     counts = []

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from repolens.operators import derived, integrity, merge, monitoring
 from repolens.plans.sync import DEFAULT_RUN_TS, Landing, open_landing, rebuild_warehouse_from_landing
 from repolens.plans.sync import sync_landed_runs as _sync_landed_runs
-from repolens.session import scratch_path, use_utc
+from repolens.session import scratch_path, use_checkpoints
 from repolens.sources import landing as land
 from repolens.sources.warehouse import (
     load_tables,
@@ -55,7 +55,7 @@ def _written(spark: SparkSession, df: DataFrame, out_root: str, name: str, mode:
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     return land.read_responses(spark, table_path(root, "api_responses"))
 
 
@@ -64,7 +64,7 @@ def accepted_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     out = _out(spark, out_root, "quarantine")
     raw = spark.read.schema(land.API_RESPONSES).parquet(table_path(root, "api_responses"))
     land.quarantine_bad_responses(raw).write.mode("overwrite").parquet(f"{out}/quarantine.parquet")
@@ -201,7 +201,7 @@ def rebuild_warehouse(spark: SparkSession, root: str, out_root: str | None = Non
 
 
 def repair_duplicate_commits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     repaired = integrity.repair_duplicate_commits(scan_table(spark, root, "commits"))
     return _written(spark, repaired, _out(spark, out_root, "commits"), "commits")
 
@@ -218,7 +218,7 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out: str, name
 def delete_repositories(
     spark: SparkSession, root: str, ids=(48213907,), out_root: str | None = None
 ) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     tables = load_tables(spark, root)
     new, report = integrity.delete_repositories(tables, list(ids))
     report = report.checkpoint()
@@ -228,7 +228,7 @@ def delete_repositories(
 
 def delete_contributors(spark: SparkSession, root: str, ids: DataFrame | None = None, out_root: str | None = None) -> DataFrame:
     """Delete the given contributors (default: every id without a summary row)."""
-    use_utc(spark)
+    use_checkpoints(spark)
     tables = load_tables(spark, root)
     if ids is None:
         ids = tables["contributors"].select("id").join(
@@ -241,22 +241,22 @@ def delete_contributors(spark: SparkSession, root: str, ids: DataFrame | None =
 
 
 def check_columns(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     return integrity.check_columns(load_tables(spark, root))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     return integrity.check_unique(load_tables(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     return integrity.check_foreign_keys(load_tables(spark, root))
 
 
 def warehouse_integrity_audit(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     out = _out(spark, out_root, "audit")
     integrity.warehouse_integrity_audit(load_tables(spark, root)).write.mode("overwrite").parquet(
         f"{out}/integrity_audit.parquet"
@@ -265,6 +265,6 @@ def warehouse_integrity_audit(spark: SparkSession, root: str, out_root: str | No
 
 
 def summary_drift_audit(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    use_checkpoints(spark)
     t = load_tables(spark, root, ["contributor_summary", "contributors", "commits"])
     return integrity.summary_drift_audit(t["contributor_summary"], t["contributors"], t["commits"])

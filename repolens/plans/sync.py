@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from repolens.operators import derived, integrity, merge
 from repolens.operators.merge import ts_literal
 from repolens.schemas import WAREHOUSE
-from repolens.session import use_utc
+from repolens.session import use_checkpoints
 from repolens.sources import landing as land
 from repolens.sources.warehouse import load_tables, manifest, table_parts, write_version
 
@@ -70,7 +70,7 @@ class Landing:
 
 def open_landing(spark: SparkSession, path: str, materialize: bool = False) -> Landing:
     """Read and judge a landed batch; ``materialize`` checkpoints the judged pages once."""
-    use_utc(spark)
+    use_checkpoints(spark)
     raw = spark.read.schema(land.API_RESPONSES).parquet(path)
     responses = land.drop_superseded_rate_limits(raw)
     judged = land.judge_pages(responses).drop("_v")

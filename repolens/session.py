@@ -8,7 +8,6 @@ Scratch space for lineage cuts and staged writes comes from the cluster's
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,10 +41,16 @@ CLUSTER_CONF = {
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, enable adaptive execution and resolve the checkpoint folder."""
+    """Pin the session time zone to UTC and enable adaptive execution."""
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    return spark
+
+
+def use_checkpoints(spark: SparkSession) -> SparkSession:
+    """:func:`use_utc` for jobs that cut their lineage or write: also resolves the checkpoint folder."""
+    use_utc(spark)
     checkpoint_root(spark)
     return spark
 
@@ -53,23 +58,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, making it the context's checkpoint directory.
 
-    The folder is the one the cluster names in ``spark.checkpoint.dir``. A
-    session in local mode without one gets a fresh folder on this machine,
-    which its executors (threads of the same process) all reach. On a
-    cluster the setting is required: a machine-local folder would break as
-    soon as an executor on another host needs the files.
+    The folder is the one the cluster names in ``spark.checkpoint.dir``. Where
+    that is unset, a folder under the session's own ``spark.sql.warehouse.dir``
+    serves, which all executors reach as they do the tables there.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
+    if not sc.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="run-")
-        if not root:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

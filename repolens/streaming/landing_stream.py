@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 from repolens.operators import derived, merge, reports
 from repolens.operators.ids import consecutive_ids
 from repolens.schemas import API_RESPONSES, WAREHOUSE
-from repolens.session import use_utc
+from repolens.session import use_checkpoints
 from repolens.sources import landing as land
 from repolens.sources.warehouse import load_tables
 
@@ -132,7 +132,7 @@ class _BatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        use_utc(spark)
+        use_checkpoints(spark)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         ts = F.lit(now.isoformat(sep=" ")).cast("timestamp")
         batch.write.mode("overwrite").parquet(f"{self.paths.landed}/batch_id={batch_id}")
@@ -290,7 +290,7 @@ def start_landing_stream(
     run); otherwise the stream keeps running and picks up new files.
     ``max_commits`` limits the commits taken from each run; None takes all.
     """
-    use_utc(spark)
+    use_checkpoints(spark)
     reader = spark.readStream.schema(API_RESPONSES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
