@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one part of a stored table of links may have.
+PART_ROWS = 100_000
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """A checkpoint of narrow rows, read in no more parts than they need.
+
+    Repeated rounds over few rows would else write a file for every part of
+    every shuffle.
+    """
+    saved = rows.checkpoint()
+    return saved.coalesce(1 + saved.count() // PART_ROWS)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links(a, b)``; a component is named after its smallest node.
@@ -13,14 +26,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     name that this one has itself, so the distance covered doubles. Rounds end
     when nothing changes; neither links nor names reach the driver.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
     names = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("name"))
-    names = names.checkpoint()
+    names = stored(names)
     while True:
         near = both.join(names, both["b"] == names["node"]).groupBy("a").agg(F.min("name").alias("near"))
         met = names.join(near, names["node"] == near["a"]).select("node", "name", F.least("name", "near").alias("next"))
         target = names.select(F.col("node").alias("next"), F.col("name").alias("beyond"))
-        moved = met.join(target, "next").select("node", "name", F.least("next", "beyond").alias("next")).checkpoint()
+        moved = stored(met.join(target, "next").select("node", "name", F.least("next", "beyond").alias("next")))
         changed = not moved.where("next <> name").isEmpty()
         names = moved.select("node", F.col("next").alias("name"))
         if not changed:
