@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -84,6 +84,12 @@ def shared_history_commits(commits: DataFrame, capped: DataFrame) -> DataFrame:
     )
 
 
+def _folded(login: str) -> Column:
+    """A login in lower case, each character by itself: no final sigma, and a dotted capital I becomes i."""
+    letters = F.split(F.translate(login, "\u0130", "i"), "")
+    return F.array_join(F.transform(letters, F.lower), "")
+
+
 def unresolved_author_logins(resolved: DataFrame, contributors: DataFrame) -> DataFrame:
     """Landed author logins that matched no contributor, with commits and a case-insensitive match."""
     misses = (
@@ -93,7 +99,7 @@ def unresolved_author_logins(resolved: DataFrame, contributors: DataFrame) -> Da
         .groupBy("author_login")
         .agg(F.count(F.lit(1)).alias("commits"))
     )
-    folded = contributors.groupBy(F.lower("login").alias("_folded")).agg(F.min("login").alias("case_match"))
-    return misses.withColumn("_folded", F.lower("author_login")).join(folded, "_folded", "left").select(
+    folded = contributors.groupBy(_folded("login").alias("_folded")).agg(F.min("login").alias("case_match"))
+    return misses.withColumn("_folded", _folded("author_login")).join(folded, "_folded", "left").select(
         "author_login", "commits", "case_match"
     )

@@ -52,11 +52,11 @@ RETURN
     AND (n IS NULL OR rn <= n)
   ORDER BY total_commits DESC, login
 """,
-    f"""
+    """
 CREATE OR REPLACE TEMPORARY FUNCTION get_commits_in_range(start_date DATE, end_date DATE)
 RETURNS TABLE (sha STRING, author_name STRING, message STRING, committed_at TIMESTAMP)
 RETURN
-  SELECT sha, author_name, message, committed_at FROM ({_UNIQUE_COMMITS})
+  SELECT DISTINCT sha, author_name, message, committed_at FROM commits
   WHERE committed_at BETWEEN CAST(start_date AS TIMESTAMP) AND CAST(end_date AS TIMESTAMP)
   ORDER BY committed_at DESC, sha
 """,
@@ -69,7 +69,8 @@ RETURN
     SELECT p.login, date_trunc('month', c.committed_at) AS month, count(*) AS k,
            min(c.committed_at) AS f, max(c.committed_at) AS l
     FROM ({_UNIQUE_COMMITS}) c JOIN contributors p ON p.id = c.contributor_id
-    WHERE p.login ILIKE regexp_replace(pattern, '\\\\\\\\([^%_\\\\\\\\])', '$1') ESCAPE '\\\\'
+    WHERE p.login ILIKE regexp_replace(
+      pattern, '\\\\\\\\([^%_\\\\\\\\])|(\\\\\\\\[%_\\\\\\\\])|(\\\\\\\\)$', '$1$2$3$3') ESCAPE '\\\\'
     GROUP BY p.login, date_trunc('month', c.committed_at)),
   g AS (
     SELECT login, CAST(sum(k) AS BIGINT) AS total_commits, count(month) AS months_active,

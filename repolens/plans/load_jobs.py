@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import derived, integrity, merge, monitoring
+from repolens.operators import completion, derived, integrity, merge, monitoring, projects
 from repolens.plans.sync import DEFAULT_RUN_TS, Landing, open_landing, rebuild_warehouse_from_landing
 from repolens.plans.sync import sync_landed_runs as _sync_landed_runs
 from repolens.session import scratch_path, use_checkpoints
@@ -22,6 +22,7 @@ from repolens.sources.warehouse import (
     load_tables,
     manifest,
     scan_table,
+    table_parts,
     table_path,
     version_folder,
     write_table,
@@ -195,6 +196,69 @@ def sync_landed_runs(spark: SparkSession, root: str, out_root: str | None = None
     return _sync_landed_runs(spark, table_path(root, "api_responses"), root, out, DEFAULT_RUN_TS)
 
 
+def load_capped_commits(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Append the landed commits that the cap per run kept out, and return them.
+
+    ``warehouse`` is the one that the landing at ``root`` was loaded into; by
+    default the landing is first loaded into a new one. The new version also
+    holds ``commits_cut``, how many rows the cap had cut per run.
+    """
+    if warehouse is None:
+        warehouse = scratch_path(spark, "warehouse")
+        sync_landed_runs(spark, root, warehouse)
+    listed = _landing(spark, root).commits()
+    t = load_tables(spark, warehouse)
+    attributed = merge.attribute_commits(listed, t["contributors"])
+    rows = merge.insert_new_commits(t["commits"], attributed, DEFAULT_RUN_TS).checkpoint()
+    summary = derived.refresh_contributor_summary(t["contributor_summary"], t["contributors"], t["commits"], rows)
+    write_version(
+        spark,
+        warehouse,
+        {
+            "repositories": derived.touch_last_synced(t["repositories"], rows, DEFAULT_RUN_TS),
+            "contributor_summary": summary,
+        },
+        {"commits": (table_parts(spark, warehouse, "commits"), rows)},
+        {"commits_cut": merge.commits_cut_by_cap(listed)},
+    )
+    return rows
+
+
+def store_committer_dates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Add the committer dates of landed commits to the stored ones; returns the new table."""
+    landed = land.parse_committer_dates(_landing(spark, root).accepted)
+    dates = completion.merge_committer_dates(scan_table(spark, root, "committer_dates"), landed)
+    return _written(spark, dates, _out(spark, out_root, "committer-dates"), "committer_dates")
+
+
+def reattribute_commits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Attribute stored and newly landed commits by e-mail address, write them, and return what was found."""
+    batch = _landing(spark, root)
+    people = _merged_contributors(spark, root, batch)
+    stored = scan_table(spark, root, "commits")
+    new = merge.insert_new_commits(stored, merge.attribute_commits(batch.capped(), people), DEFAULT_RUN_TS).checkpoint()
+    commits = stored.unionByName(new)
+    found = completion.authors_by_email(commits, people).checkpoint()
+    owners = found.select("sha", F.col("contributor_id").alias("_found"))
+    attributed = commits.join(owners, "sha", "left").withColumn("contributor_id", F.coalesce("contributor_id", "_found"))
+    _written(spark, attributed, _out(spark, out_root, "commits"), "commits")
+    return found
+
+
+def repository_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the versions of every landed repository's metadata and return them."""
+    batch = _landing(spark, root)
+    fetched = batch.run_repo.select("run_id", F.col("run_ts").alias("fetched_at"))
+    path = table_path(_out(spark, out_root, "history"), "repository_history")
+    projects.repository_history(batch.repositories().join(fetched, "run_id")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fork_families(spark: SparkSession, root: str) -> DataFrame:
+    """Families of repositories that share stored or landed commits."""
+    return projects.fork_families(scan_table(spark, root, "commits"), _landing(spark, root).commits())
+
+
 def rebuild_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _out(spark, out_root, "rebuild")
     return rebuild_warehouse_from_landing(spark, table_path(root, "api_responses"), root, out)

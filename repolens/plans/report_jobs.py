@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repolens.operators import activity, approx
+from repolens.operators import activity, approx, projects
 from repolens.operators import dashboard as dash
 from repolens.operators import repo_reports as rr
 from repolens.operators import reports as rep
@@ -146,3 +146,11 @@ def repo_contributor_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_repositories(spark: SparkSession, root: str, max_age_days: int = 30) -> DataFrame:
     return rr.stale_repositories(*_t(spark, root, "repositories", "commits", "sync_log"), max_age_days=max_age_days)
+
+
+def repo_bus_factor(spark: SparkSession, root: str) -> DataFrame:
+    return projects.repo_bus_factor(*_t(spark, root, "contributors", "commits"))
+
+
+def commit_date_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return projects.commit_date_gaps(*_t(spark, root, "commits", "committer_dates"))

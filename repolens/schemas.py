@@ -72,6 +72,11 @@ CONTRIBUTOR_SUMMARY = _schema(
     ("total_commits", INT, True),
 )
 
+COMMITTER_DATES = _schema(
+    ("sha", STR, False),
+    ("committer_date", TS, True),
+)
+
 API_RESPONSES = _schema(
     ("run_id", LONG, False),
     ("repo_id", LONG, False),
@@ -92,7 +97,7 @@ WAREHOUSE = {
     "contributor_summary": CONTRIBUTOR_SUMMARY,
 }
 
-ALL_TABLES = {**WAREHOUSE, "api_responses": API_RESPONSES}
+ALL_TABLES = {**WAREHOUSE, "committer_dates": COMMITTER_DATES, "api_responses": API_RESPONSES}
 
 #: Primary key of each warehouse table.
 PRIMARY_KEYS = {

@@ -323,6 +323,20 @@ def parse_commits(accepted: DataFrame) -> DataFrame:
     )
 
 
+def parse_committer_dates(accepted: DataFrame) -> DataFrame:
+    """One row per listed commit with its committer date, NULL when absent or unreadable."""
+    elems = accepted.where(F.col("endpoint") == "commits").select(
+        "run_id", "page", F.posexplode(F.try_parse_json("body").try_cast("array<variant>")).alias("pos", "e")
+    )
+    return elems.select(
+        "run_id",
+        "page",
+        "pos",
+        _vget("e", "$.sha", "string").alias("sha"),
+        iso_instant(_vget("e", "$.commit.committer.date", "string")).alias("committer_date"),
+    )
+
+
 def parse_languages(accepted: DataFrame) -> DataFrame:
     """One row per (run, language) key of the languages object; bytes NULL when null."""
     return (

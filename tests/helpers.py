@@ -9,6 +9,7 @@ from datetime import datetime
 import duckdb
 
 TABLES = ["api_responses", "repositories", "contributors", "commits", "languages", "sync_log", "contributor_summary"]
+TABLES += ["committer_dates"]
 
 
 def norm(v):
