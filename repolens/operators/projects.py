@@ -1,4 +1,4 @@
-"""How projects are carried, related and changed: bus factor, commit delays, fork families, history."""
+"""How projects are carried, related and changed: bus factor, fork families, history."""
 
 from __future__ import annotations
 
@@ -55,71 +55,6 @@ FROM r GROUP BY repo_id
 """
 
 
-def commit_date_gaps(commits: DataFrame, committer_dates: DataFrame) -> DataFrame:
-    """Per repository, the seconds between author and committer date of its commits.
-
-    The median and the 90th percentile are exact. They are looked up in two
-    steps, first the hour of delay that holds the wanted rank and then the
-    delay within that hour, so no task ranks all commits of a repository.
-    """
-    delay = F.unix_micros("committer_date") - F.unix_micros("committed_at")
-    delays = (
-        unique_commits(commits, "repo_id", "committed_at")
-        .join(committer_dates.select("sha", "committer_date"), "sha", "left")
-        .groupBy("repo_id", delay.alias("delay"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-    def commits_where(condition: str):
-        return F.coalesce(F.sum(F.when(F.expr(condition), F.col("n"))), F.lit(0))
-
-    counts = delays.groupBy("repo_id").agg(
-        F.sum("n").alias("commits"),
-        commits_where("delay IS NOT NULL").alias("with_gap"),
-        commits_where("delay > 0").alias("later"),
-        commits_where("delay < 0").alias("earlier"),
-    )
-    dated = delays.where("delay IS NOT NULL").withColumn("hour", F.expr("delay div 3600000000"))
-    repo = Window.partitionBy("repo_id")
-    hours = (
-        dated.groupBy("repo_id", "hour")
-        .agg(F.sum("n").alias("inside"))
-        .withColumn("before", F.sum("inside").over(repo.orderBy("hour")) - F.col("inside"))
-        .withColumn("total", F.sum("inside").over(repo))
-        .selectExpr("*", "(total + 1) div 2 AS median_rank", "(9 * total + 9) div 10 AS p90_rank")
-        .where(
-            "median_rank > before AND median_rank <= before + inside OR p90_rank > before AND p90_rank <= before + inside"
-        )
-    )
-    within = Window.partitionBy("repo_id", "hour").orderBy("delay")
-    near = dated.join(hours, ["repo_id", "hour"]).withColumn("upto", F.col("before") + F.sum("n").over(within))
-    ranks = near.groupBy("repo_id").agg(
-        F.min(F.expr("CASE WHEN upto >= median_rank THEN delay END")).alias("median"),
-        F.min(F.expr("CASE WHEN upto >= p90_rank THEN delay END")).alias("p90"),
-    )
-    return counts.join(ranks, "repo_id", "left").select(
-        *counts.columns, (F.col("median") / 1e6).alias("median_gap"), (F.col("p90") / 1e6).alias("p90_gap")
-    )
-
-
-COMMIT_DATE_GAPS_SQL = """
-WITH c AS (SELECT DISTINCT sha, repo_id, committed_at FROM commits),
-g AS (
-  SELECT repo_id, epoch_us(d.committer_date) - epoch_us(c.committed_at) AS gap
-  FROM c LEFT JOIN committer_dates d USING (sha)
-), r AS (
-  SELECT *, row_number() OVER (PARTITION BY repo_id ORDER BY gap NULLS LAST) AS place,
-         count(gap) OVER (PARTITION BY repo_id) AS k
-  FROM g
-)
-SELECT repo_id, count(*) AS commits, count(gap) AS with_gap, count(*) FILTER (WHERE gap > 0) AS later,
-       count(*) FILTER (WHERE gap < 0) AS earlier,
-       min(gap) FILTER (WHERE 2 * place >= k) / 1e6 AS median_gap,
-       min(gap) FILTER (WHERE 10 * place >= 9 * k) / 1e6 AS p90_gap
-FROM r GROUP BY repo_id
-"""
-
-
 def fork_families(commits: DataFrame, landed: DataFrame) -> DataFrame:
     """Repositories that share commits, directly or through others, grouped into families.
 

@@ -150,7 +150,3 @@ def stale_repositories(spark: SparkSession, root: str, max_age_days: int = 30) -
 
 def repo_bus_factor(spark: SparkSession, root: str) -> DataFrame:
     return projects.repo_bus_factor(*_t(spark, root, "contributors", "commits"))
-
-
-def commit_date_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return projects.commit_date_gaps(*_t(spark, root, "commits", "committer_dates"))

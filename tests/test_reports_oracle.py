@@ -47,7 +47,6 @@ CASES = [
     ),
     ("stale_repositories", report_jobs.stale_repositories, repo_reports.STALE_REPOSITORIES_SQL, False),
     ("repo_bus_factor", report_jobs.repo_bus_factor, projects.REPO_BUS_FACTOR_SQL, False),
-    ("commit_date_gaps", report_jobs.commit_date_gaps, projects.COMMIT_DATE_GAPS_SQL, False),
     ("check_unique", load_jobs.check_unique, integrity.CHECK_UNIQUE_SQL, False),
     ("check_foreign_keys", load_jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL, False),
 ]
