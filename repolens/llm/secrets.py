@@ -5,13 +5,15 @@ how random they look: every long token of mixed letters and digits gets an
 encoding by its characters, and its symbols go through three tests. A frequency
 test asks whether some symbols are too common, a runs test and a serial
 correlation test whether neighbours depend on each other. A token that looks
-random must also be unlikely as ordinary text. Short tokens pass that test by
-chance more easily and there are many of them, so the level is set for each
-length class from all tokens of the corpus (Benjamini-Hochberg).
+random must also be unlikely as ordinary text, by its letters and by how it
+changes between upper case, lower case, digits and signs. Short tokens pass that
+test by chance more easily and there are many of them, so the level is set for
+each length class from all tokens of the corpus (Benjamini-Hochberg).
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +41,14 @@ ENCODINGS = (
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
 )
 
-#: Chance that two letters of ordinary text are equal, and that three are.
-TEXT_PAIR, TEXT_TRIPLE = 0.065, 0.0055
+#: Per cent of the letters a to z in ordinary text, rare ones raised for the sake of names and other languages.
+LETTERS = (8, 2, 3, 4, 12, 2, 2, 5, 7, 0.5, 1, 4, 3, 7, 7, 2, 0.4, 6, 6, 8, 3, 1.2, 1.8, 0.5, 2, 0.6)
+
+#: Chance in ordinary tokens that an upper-case letter, a lower-case one, a digit or a sign is followed by each of them.
+CHANGES = ((0.35, 0.6, 0.03, 0.02), (0.03, 0.9, 0.02, 0.05), (0.05, 0.05, 0.75, 0.15), (0.15, 0.65, 0.15, 0.05))
+
+#: All symbols of tokens: upper case, lower case, digits, signs.
+SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 
 #: A key is passed over by the three tests together with this probability.
 REJECT_BELOW = 0.003
@@ -89,6 +97,21 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int, keep
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
+def _log_ordinary(places: Column) -> Column:
+    """Logarithm (base 10) of the chance of a token in ordinary text, from the places of its characters in SYMBOLS."""
+    letters = [share / sum(LETTERS) for share in LETTERS]
+    chance = F.array(*(F.lit(math.log10(p)) for p in [*letters, *letters, *[1 / 10] * 10, *[1 / 5] * 5]))
+    change = F.array(*(F.lit(math.log10(p)) for row in CHANGES for p in row))
+    kinds = F.transform(places, lambda p: (p > 26).cast("int") + (p > 52).cast("int") + (p > 62).cast("int"))
+    changes = F.zip_with(
+        F.slice(kinds, 1, F.size(kinds) - 1),
+        F.slice(kinds, 2, F.size(kinds) - 1),
+        lambda a, b: F.element_at(change, a * 4 + b + 1),
+    )
+    characters = F.transform(places, lambda p: F.element_at(chance, p))
+    return F.aggregate(F.concat(characters, changes), F.lit(math.log10(1 / 4)), lambda s, x: s + x)
+
+
 def _tested(token: Column) -> Column:
     """(looks_random, p_text, length_class) of a token."""
     bare = F.rtrim(token, F.lit("="))
@@ -97,7 +120,9 @@ def _tested(token: Column) -> Column:
     alphabet = alphabet.otherwise(kinds[2])
     symbols = F.when(token.rlike(ENCODINGS[0][0]), F.lower(bare)).otherwise(bare)
     values = F.transform(F.split(symbols, ""), lambda c: F.instr(alphabet, c).cast("double"))
-    base = F.struct(values.alias("v"), F.length(alphabet).cast("double").alias("k"), F.size(values).alias("n"))
+    places = F.transform(F.split(symbols, ""), lambda c: F.instr(F.lit(SYMBOLS), c))
+    k, n = F.length(alphabet).cast("double"), F.size(values)
+    base = F.struct(values.alias("v"), places.alias("places"), k.alias("k"), n.alias("n"))
 
     def judge(x: Column) -> Column:
         v, k, n = x["v"], x["k"], x["n"]
@@ -128,16 +153,11 @@ def _tested(token: Column) -> Column:
         )
         serial = F.abs(together / F.greatest(spread, F.lit(1e-9))) * F.sqrt(n)
         least = F.least(1 - _normal(uniform), 2 * (1 - _normal(runs)), 2 * (1 - _normal(serial)))
-        equal_pairs = (squares - n) / (n * (n - 1.0))
-        deviation = F.sqrt(2 * TEXT_PAIR / (n * (n - 1.0)) + 4 * (TEXT_TRIPLE - TEXT_PAIR**2) / n)
-        # In an alphabet of 16, random symbols are as often equal as letters of a text: letters there already
-        # keep to a-f, which ordinary words of this length do not.
-        in_text = F.when(k == 16, F.pow(F.lit(6 / 26), ones)).otherwise(
-            _normal((equal_pairs - TEXT_PAIR) / deviation)
-        )
+        # Ordinary text makes tokens that are t times likelier as random keys with a probability of 1 / t at most.
+        evidence = -_log_ordinary(x["places"]) - n * F.log10(k)
         return F.struct(
             (3 * least >= REJECT_BELOW).alias("looks_random"),
-            F.least(F.lit(LAST_BIN), F.floor(-BINS_PER_DECADE * F.log10(F.greatest(in_text, F.lit(1e-50)))))
+            F.greatest(F.lit(0), F.least(F.lit(LAST_BIN), F.floor(BINS_PER_DECADE * evidence)))
             .cast("int")
             .alias("bin"),
             F.ceil(F.log2(n)).cast("int").alias("length_class"),
