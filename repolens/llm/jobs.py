@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm import (
+    byte_pairs,
     decontamination,
+    importance,
     lattice_scores,
     near_duplicates,
     packing,
@@ -23,6 +25,7 @@ from repolens.llm import (
     repeated_bytes,
     repeated_words,
     secrets,
+    spelling,
     token_counts,
     toxicity,
 )
@@ -105,3 +108,26 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents the fixed limits and the learnt rules keep."""
     docs = read_table(spark, root, "documents")
     return quality_rules.judged(docs, quality_rules.fit_rules(docs, read_table(spark, root, "labels")))
+
+
+def encode_bytes(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Byte-level tokens of every document, and a digest of what they decode to."""
+    encoding = byte_pairs.load_encoding(tokenizer_file("byte_bpe_50k.tiktoken", ranks))
+    tokens = byte_pairs.encoded(read_table(spark, root, "documents"), encoding)
+    return byte_pairs.decoded(tokens, encoding).select(
+        "doc_id",
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text_bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def group_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent words of all documents and the far more frequent word that each is a variant of."""
+    return spelling.spelling_variants(read_table(spark, root, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    docs, target = (read_table(spark, root, name) for name in ("documents", "benchmark"))
+    return importance.resampled(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
