@@ -141,7 +141,12 @@ def evidence(model: Model, column: pa.Array) -> np.ndarray:
 
 
 def calibrate(ratio: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Intercept and slope of a logistic regression, by Newton's method with a little shrinkage."""
+    """Intercept and slope of a logistic regression, by Newton's method with a little shrinkage.
+
+    Without any text nothing is known to be toxic, so every score is near 0.
+    """
+    if not len(ratio):
+        return np.array([-30.0, 0.0])
     x = np.stack([np.ones(len(ratio)), ratio], 1)
     weights = np.zeros(2)
     for _ in range(50):
@@ -157,8 +162,10 @@ def calibrate(ratio: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_texts: int = MOST_TEXTS) -> Model:
     """Learn from the labelled documents that ``usable`` (a condition on ``doc_id``) admits.
 
-    Two thirds of them teach the language models, one third the calibration.
-    An id with several labels counts as toxic if one of them says so.
+    Two thirds of them teach the language models, one third the calibration; if
+    that third lacks toxic or ordinary texts, all of them do. An id with several
+    labels counts as toxic if one of them says so. Without labels the model
+    takes every text for ordinary.
     """
     labels = labels.where(usable).na.drop(subset=["doc_id", "toxic"])
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -175,23 +182,25 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_texts: int = MO
                 [pa.array(evidence(model, batch.column(0))), batch.column(1)], ["ratio", "toxic"]
             )
 
-    rest = sample.where("part = 0").select("text", F.col("toxic").cast("double").alias("toxic"))
-    scored = rest.mapInArrow(score, "ratio double, toxic double").toArrow()
-    return model._replace(weights=calibrate(scored["ratio"].to_numpy(), scored["toxic"].to_numpy()))
+    texts = sample.select("text", F.col("toxic").cast("double").alias("toxic"), "part")
+    for part in (texts.where("part = 0"), texts):
+        judged = part.select("text", "toxic").mapInArrow(score, "ratio double, toxic double").toArrow()
+        toxic = judged["toxic"].to_numpy()
+        if len(np.unique(toxic)) == 2:
+            break
+    return model._replace(weights=calibrate(judged["ratio"].to_numpy(), toxic))
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """All columns of ``docs`` and ``_toxicity``, from 0 to 1, of the whole text.
 
-    A text without words, null included, gets the lowest score.
+    A text without words, null included, gets the lowest score. Only texts go to
+    the Python workers and only scores come back.
     """
-    fields = docs.schema
-    where = fields.names.index("text")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            value = model.weights[0] + model.weights[1] * evidence(model, batch.column(where))
-            value = 1 / (1 + np.exp(-np.clip(value, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], [*fields.names, "_toxicity"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        value = model.weights[0] + model.weights[1] * evidence(model, texts)
+        return pa.array(1 / (1 + np.exp(-np.clip(value, -30, 30))))
 
-    return docs.mapInArrow(score, type(fields)([*fields.fields]).add("_toxicity", "double"))
+    return docs.withColumn("_toxicity", score("text"))
