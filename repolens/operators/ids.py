@@ -4,7 +4,9 @@ New ``languages`` and ``sync_log`` rows get ids ``max(stored id) + 1, + 2, …``
 in a fixed order. A global ``row_number()`` would pull every new row into one
 task; instead rows are range-partitioned and sorted by the order columns,
 each partition counts its rows, and a running sum over the (tiny) table of
-partition counts gives every partition its offset.
+partition counts gives every partition its offset. The placed rows are
+checkpointed in between: ranges come from a sample, so placing the rows twice
+could put them into different partitions than the ones that were counted.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ def consecutive_ids(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    local = local.checkpoint()
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's position within the partition in the lower 33 bits.
     local = local.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
