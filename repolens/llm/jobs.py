@@ -37,6 +37,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Python workers receive about 4 MB of rows at a time, however long the texts are.
+
+    Jobs that follow each other reuse their workers, which keep what they once
+    took, so an executor's memory depends on the largest batch of them all.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def tokenizer_file(name: str, path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 

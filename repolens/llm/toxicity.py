@@ -39,6 +39,9 @@ MOST_TEXTS = 20_000
 #: Texts scoring at least this are predicted to be toxic.
 THRESHOLD = 0.3
 
+#: Bytes of text scored at once; every byte takes up to a hundred of memory meanwhile.
+SCORED_BYTES = 1 << 20
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -127,7 +130,7 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tupl
 def evidence(model: Model, column: pa.Array) -> np.ndarray:
     """Mean over each text's words of what their log-likelihood ratio has above ``CHANCE``; 0 without words."""
     out = np.zeros(len(column))
-    for rows, data, at in blocks(column):
+    for rows, data, at in blocks(column, SCORED_BYTES):
         words = split_words(data, at, ALPHANUMERIC, FOLDED_CODES)
         example, number = distinct(words)
         word, gram = _grams(words, example)
