@@ -6,7 +6,9 @@ A warehouse written by a load also holds ``_manifest``: one row per
 (version, table, path) listing the Parquet parts that make up each table at
 that version. Readers take the newest version, so a load becomes visible
 all at once when its manifest rows are written, which is its last write; a
-load that fails earlier leaves every table exactly as it was.
+load that fails earlier leaves every table exactly as it was. A job that works
+in steps records its name and the step with each version, so that it knows
+after a stop which steps are already in the tables.
 
 Append-only tables (``commits``, ``sync_log``) carry their earlier parts
 forward by reference, wherever they live, and add one part per load, so a
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from repolens.schemas import ALL_TABLES, WAREHOUSE
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "version bigint, table string, path string"
+MANIFEST_SCHEMA = "version bigint, table string, path string, job string, step bigint"
 
 #: Sort order inside written files, so that row-group statistics prune
 #: range and key filters (commits by repository and date).
@@ -44,14 +46,25 @@ def _missing(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(err)
 
 
-def manifest(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]] | None:
-    """(version, {table: part paths}) of the newest committed version, or None for a plain folder."""
+def _manifest_rows(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/{MANIFEST}")
+        return spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/{MANIFEST}")
     except AnalysisException as err:
         if not _missing(err):
             raise
         return None
+
+
+def manifest(spark: SparkSession, root: str, not_by: str | None = None) -> tuple[int, dict[str, list[str]]] | None:
+    """(version, {table: part paths}) of the newest committed version, or None for a plain folder.
+
+    ``not_by`` leaves out the versions that a job of that name wrote.
+    """
+    rows = _manifest_rows(spark, root)
+    if rows is None:
+        return None
+    if not_by is not None:
+        rows = rows.where(~F.col("job").eqNullSafe(not_by))
     latest = rows.agg(F.max("version")).first()[0]
     if latest is None:
         return None
@@ -63,6 +76,12 @@ def manifest(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]
     return latest, parts
 
 
+def last_step(spark: SparkSession, root: str, job: str) -> int | None:
+    """The last step that ``job`` recorded with a version of the warehouse at ``root``; None if it has none."""
+    rows = _manifest_rows(spark, root)
+    return None if rows is None else rows.where(F.col("job") == job).agg(F.max("step")).first()[0]
+
+
 def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
     """The Parquet paths that make up table ``name`` in the warehouse at ``root``."""
     current = manifest(spark, root)
@@ -82,16 +101,17 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; an absent table reads as empty."""
     current = manifest(spark, root)
     if current is not None:
-        return _read_parts(spark, name, sorted(current[1].get(name, [])))
+        return read_parts(spark, name, sorted(current[1].get(name, [])))
     try:
-        return _read_parts(spark, name, [table_path(root, name)])
+        return read_parts(spark, name, [table_path(root, name)])
     except AnalysisException as err:
         if not _missing(err):
             raise
-        return _read_parts(spark, name, [])
+        return read_parts(spark, name, [])
 
 
-def _read_parts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
+def read_parts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
+    """The rows of some Parquet parts of table ``name``, with its declared columns and types."""
     schema = ALL_TABLES[name]
     if not parts:
         return spark.createDataFrame([], schema)
@@ -109,7 +129,7 @@ def load_tables(spark: SparkSession, root: str, names: Iterable[str] | None = No
         if current is None:
             out[n] = scan_table(spark, root, n)
         else:
-            out[n] = _read_parts(spark, n, sorted(current[1].get(n, [])))
+            out[n] = read_parts(spark, n, sorted(current[1].get(n, [])))
     return out
 
 
@@ -134,17 +154,18 @@ def write_version(
     spark: SparkSession,
     root: str,
     rewritten: Mapping[str, DataFrame],
-    appended: Mapping[str, tuple[list[str], DataFrame]] | None = None,
+    appended: Mapping[str, tuple[list[str], DataFrame | None]] | None = None,
     side_outputs: Mapping[str, DataFrame] | None = None,
+    step: tuple[str, int] | None = None,
 ) -> int:
     """Write a new warehouse version under ``root`` and commit it by writing its manifest rows.
 
     ``rewritten`` tables are written whole; ``appended`` maps a table to
-    (earlier part paths, new rows) and only the new rows are written. Tables
+    (earlier part paths, new rows or None) and only the new rows are written. Tables
     not named keep the parts of the previous version at ``root``.
     ``side_outputs`` (reports that are not warehouse tables, such as the
-    quarantine) are written into the version's folder first. Returns the new
-    version number. One writer per warehouse folder at a time.
+    quarantine) are written into the version's folder first. ``step`` names the
+    job and the step that the version completes. Returns the new version number. One writer per warehouse folder at a time.
     """
     current = manifest(spark, root)
     version = (current[0] if current else 0) + 1
@@ -155,9 +176,9 @@ def write_version(
     for name, df in rewritten.items():
         parts[name] = [write_table(df, folder, name)]
     for name, (earlier, rows) in (appended or {}).items():
-        parts[name] = [*earlier, write_table(rows, folder, name)]
-    rows = [(version, name, p) for name, paths in sorted(parts.items()) for p in paths]
-    rows += [(version, name, None) for name, paths in sorted(parts.items()) if not paths]
+        parts[name] = [*earlier] if rows is None else [*earlier, write_table(rows, folder, name)]
+    done = step or (None, None)
+    rows = [(version, name, p, *done) for name, paths in sorted(parts.items()) for p in paths or [None]]
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{root.rstrip('/')}/{MANIFEST}/version={version}"
     )

@@ -1,38 +1,34 @@
 """Structured Streaming ingestion of landed API responses.
 
 Landed response files are read as a file stream and handled per micro-batch
-with ``foreachBatch``:
+with ``foreachBatch``. Each micro-batch becomes one version of a warehouse,
+recorded with the stream's name and the batch id: a batch that is replayed after
+a stop finds itself recorded and adds nothing.
 
-1. the micro-batch's rows are written under ``landed/batch_id=<id>``
-   (overwritten on a replay of the same batch, so a restart never doubles
-   them);
-2. only the runs the micro-batch delivered responses for are judged and
+1. Only the runs that the micro-batch delivered responses for are judged and
    parsed again, over all their landed responses -- a late page or a late
    failure of a run changes that run's answer, and no watermark drops
-   responses of any age. Each run's capped commits, listed contributors,
-   repository snapshot and sync-log counts are kept per run; the newest
-   batch that touched a run holds its current rows;
-3. the outputs are derived from those per-run rows (narrow, already
-   parsed): contributors merged over every run, author resolution,
-   first-write-wins per sha. Stored commits are probed once per landed sha,
-   and their per-contributor counts and per-month contributor pairs are
-   computed once per stream and combined with the appended rows;
-4. the outputs are written as version ``batch_id`` and a marker for the
-   batch is written last. Readers take the newest marked version, so a
-   batch interrupted half-way is invisible and is redone on restart from
-   the checkpoint.
-
-The outputs are the commits appended to the warehouse (a sha is written
-once; rows keep the ``inserted_at`` of the micro-batch that first wrote
-them), the repositories table with landed snapshots applied, the
-contributor summary, the monthly commit report and the appended sync-log
-rows. The base warehouse is read, never modified.
+   responses of any age. The parsed rows are kept per run; the newest batch
+   that touched a run holds its current rows.
+2. Only commits that these runs list, listed before or that a renamed account
+   wrote can have a new answer. They are attributed and compared with what the
+   stream has stored; as a rule all of them are new and one part with their
+   rows is added. Where late responses change an earlier answer, the
+   stream's own parts are written anew.
+3. Repositories, contributors and the summary are merged on top of the newest
+   version that the stream did not write, so a batch load between two runs of
+   the stream counts from then on. Stored commits are counted once per such
+   version.
+
+The source warehouse is never modified unless the stream is told to append to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,234 +40,229 @@ from repolens.operators.ids import consecutive_ids
 from repolens.schemas import API_RESPONSES, WAREHOUSE
 from repolens.session import use_checkpoints
 from repolens.sources import landing as land
-from repolens.sources.warehouse import load_tables
+from repolens.sources.warehouse import (
+    last_step,
+    load_tables,
+    manifest,
+    read_parts,
+    table_parts,
+    write_version,
+)
 
-_LANDED = T.StructType([*API_RESPONSES.fields, T.StructField("batch_id", T.LongType())])
-
-OUTPUTS = ("commits_appended", "repositories", "contributor_summary", "monthly_commits", "sync_log_appended")
+#: What :func:`read_output` returns besides the tables of the warehouse.
+OUTPUTS = ("commits_appended", "sync_log_appended", "monthly_commits")
 
 
 @dataclass
 class StreamPaths:
-    """Folders of one streaming ingestion: its checkpoint and its state/output root."""
+    """Folders of one streaming ingestion: its checkpoint, its state and the warehouse it appends to."""
 
     checkpoint: str
     root: str
-
-    def table(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/batch_id={batch_id}"
-
-    @property
-    def landed(self) -> str:
-        return f"{self.root}/landed"
+    warehouse: str | None = None
 
     @property
-    def marks(self) -> str:
-        return f"{self.root}/_batches"
+    def sink(self) -> str:
+        """The warehouse that gets a version per micro-batch: by default a new one that refers to the source's parts."""
+        return (self.warehouse or f"{self.root}/warehouse").rstrip("/")
 
     @property
-    def stored_state(self) -> str:
-        return f"{self.root}/stored"
+    def job(self) -> str:
+        """The name recorded with the stream's versions."""
+        return f"stream {self.checkpoint}"
+
+    def state(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+
+def _stream_parts(spark: SparkSession, paths: StreamPaths, name: str) -> list[str]:
+    """Parts of a table that the stream wrote and that no later version by another job has taken over."""
+    newest, others = manifest(spark, paths.sink), manifest(spark, paths.sink, not_by=paths.job)
+    taken = others[1].get(name, []) if others else []
+    parts = newest[1].get(name, []) if newest else []
+    return [part for part in parts if part.startswith(f"{paths.sink}/v") and part not in taken]
+
+
+class _Tables:
+    """The warehouse without what the stream added, and the stream's own rows."""
+
+    def __init__(self, spark: SparkSession, source: str, paths: StreamPaths):
+        found = manifest(spark, paths.sink, not_by=paths.job) or manifest(spark, source)
+        self.version, self.parts = found or (0, {name: table_parts(spark, source, name) for name in WAREHOUSE})
+        self.base = {name: read_parts(spark, name, sorted(self.parts.get(name, []))) for name in WAREHOUSE}
+        self.own_parts = {name: _stream_parts(spark, paths, name) for name in WAREHOUSE}
+        self.own = {name: read_parts(spark, name, parts) for name, parts in self.own_parts.items()}
+
+    def changes(self, name: str, wanted: DataFrame, own: DataFrame) -> Changes:
+        """What makes the stream's rows of a table equal ``wanted``, where ``own`` are those it may differ from.
+
+        A row keeps the time of the micro-batch that first wrote it (its last
+        column for commits, ``synced_at`` for the log).
+        """
+        key, stamp = {"commits": ("sha", "inserted_at"), "sync_log": ("id", "synced_at")}[name]
+        values = F.struct(*[c for c in wanted.columns if c not in (key, stamp)])
+        now = wanted.select(key, values.alias("_now"))
+        same = own.select(key, values.alias("_was")).join(now, key).where(F.col("_was").eqNullSafe(F.col("_now")))
+        stale = own.select(key, stamp).join(same, key, "left_anti").checkpoint()
+        fresh = wanted.join(own, key, "left_anti").checkpoint()
+        if stale.isEmpty():
+            return Changes(self.own_parts[name], fresh, fresh)
+        replaced = wanted.drop(stamp).join(stale, key).select(*wanted.columns)
+        rest = self.own[name].join(stale, key, "left_anti")
+        return Changes([], rest.unionByName(replaced).unionByName(fresh).checkpoint(), fresh)
+
+
+class Changes(NamedTuple):
+    """The stream's parts to keep, the rows to write beside them, and those of them that are new."""
+
+    kept: list[str]
+    rows: DataFrame
+    fresh: DataFrame
+
+
+def read_output(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame | None:
+    """A table of the stream's warehouse or one of ``OUTPUTS``; None before the first micro-batch."""
+    batch_id = last_step(spark, paths.sink, paths.job)
+    if batch_id is None:
+        return None
+    if name == "monthly_commits":
+        return spark.read.parquet(f"{paths.state(name)}/batch_id={batch_id}")
+    if name in OUTPUTS:
+        table = name.removesuffix("_appended")
+        return read_parts(spark, table, _stream_parts(spark, paths, table))
+    return load_tables(spark, paths.sink, [name])[name]
 
 
-def _committed_batches(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
+def _read_if_there(spark: SparkSession, schema: str, path: str) -> DataFrame:
     try:
-        return spark.read.schema("batch_id bigint").json(paths.marks)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return None
-
+        return spark.createDataFrame([], schema)
 
-def latest_batch(spark: SparkSession, paths: StreamPaths, before: int | None = None) -> int | None:
-    """The newest batch id whose outputs are completely written (optionally below ``before``)."""
-    marks = _committed_batches(spark, paths)
-    if marks is None:
-        return None
-    if before is not None:
-        marks = marks.where(F.col("batch_id") < before)
-    return marks.agg(F.max("batch_id")).first()[0]
-
-
-def read_output(spark: SparkSession, paths: StreamPaths, name: str, batch_id: int | None = None) -> DataFrame | None:
-    """An output table as of a committed batch (the newest by default); None before the first batch."""
-    bid = latest_batch(spark, paths) if batch_id is None else batch_id
-    if bid is None:
-        return None
-    return spark.read.parquet(paths.table(name, bid))
 
-
-def stored_commit_state(spark: SparkSession, paths: StreamPaths, commits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-contributor counts and per-(month, contributor) pairs of the stored commits.
-
-    Computed once per stream and kept under the stream's folder (a marker is
-    written last, so an interrupted computation is redone), then combined
-    with each micro-batch's appended rows instead of re-reading the stored
-    commits: appended rows never repeat a stored sha.
-    """
-    counts_path, pairs_path = f"{paths.stored_state}/counts", f"{paths.stored_state}/pairs"
-    marker = f"{paths.stored_state}/_done"
-    try:
-        spark.read.schema("done boolean").json(marker)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        derived.commit_counts(commits).write.mode("overwrite").parquet(counts_path)
-        reports.monthly_pairs(commits).write.mode("overwrite").parquet(pairs_path)
-        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").json(marker)
-    return spark.read.parquet(counts_path), spark.read.parquet(pairs_path)
+def _once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` gives, kept at ``path``; a mark is written last, so an interrupted write is redone."""
+    if _read_if_there(spark, "done boolean", f"{path}-done").isEmpty():
+        build().write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{path}-done")
+    return spark.read.parquet(path)
 
 
 class _BatchWriter:
-    """The foreachBatch function: keeps the outputs equal to a batch load of everything landed."""
+    """The foreachBatch function: keeps the warehouse equal to a batch load of everything landed."""
 
-    def __init__(self, warehouse_root: str, paths: StreamPaths, max_commits: int | None):
-        self.warehouse_root = warehouse_root
-        self.paths = paths
-        self.max_commits = max_commits
+    def __init__(self, source: str, paths: StreamPaths, max_commits: int | None):
+        self.source, self.paths, self.max_commits = source, paths, max_commits
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, paths = batch.sparkSession, self.paths
         use_checkpoints(spark)
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        ts = F.lit(now.isoformat(sep=" ")).cast("timestamp")
-        batch.write.mode("overwrite").parquet(f"{self.paths.landed}/batch_id={batch_id}")
-        landed = (
-            spark.read.schema(_LANDED)
-            .parquet(self.paths.landed)
-            .where(F.col("batch_id") <= batch_id)
-            .drop("batch_id")
+        done = last_step(spark, paths.sink, paths.job)
+        if done is not None and batch_id <= done:
+            return
+        ts = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp")
+        tables = _Tables(spark, self.source, paths)
+        runs = self._parse_touched_runs(batch, batch_id, ts)
+
+        people = merge.upsert_contributors(tables.base["contributors"], runs["contributors"]).checkpoint()
+        commits = self._commit_changes(tables, runs["capped"], people, batch_id, ts)
+        log = self._log_changes(spark, tables, runs["log"], batch_id)
+        own = read_parts(spark, "commits", commits.kept).unionByName(commits.rows)
+
+        state = paths.state(f"stored/version={tables.version}")
+        counts = _once(spark, f"{state}/counts", lambda: derived.commit_counts(tables.base["commits"]))
+        pairs = _once(spark, f"{state}/pairs", lambda: reports.monthly_pairs(tables.base["commits"]))
+        summary = derived.refresh_summary_from_counts(tables.base["contributor_summary"], people, counts, own)
+        monthly = reports.monthly_from_pairs(pairs.unionByName(reports.monthly_pairs(own)))
+        monthly.write.mode("overwrite").parquet(f"{paths.state('monthly_commits')}/batch_id={batch_id}")
+
+        write_version(
+            spark,
+            paths.sink,
+            {
+                "repositories": self._repositories(tables, runs["repositories"], commits.fresh, ts),
+                "contributors": people,
+                "contributor_summary": summary,
+            },
+            {
+                "commits": ([*tables.parts.get("commits", []), *commits.kept], commits.rows),
+                "sync_log": ([*tables.parts.get("sync_log", []), *log.kept], log.rows),
+                "languages": (tables.parts.get("languages", []), None),
+            },
+            step=(paths.job, batch_id),
         )
-        base = load_tables(spark, self.warehouse_root)
-        prev = latest_batch(spark, self.paths, before=batch_id)
 
-        # Only the runs this micro-batch delivered responses for can change;
-        # their per-run results replace the ones kept from earlier batches.
-        touched = [r[0] for r in batch.select("run_id").distinct().collect()]
-        mine = landed.where(F.col("run_id").isin(touched))
+    def _parse_touched_runs(self, batch: DataFrame, batch_id: int, ts) -> dict[str, DataFrame]:
+        """Judge and parse the runs that this micro-batch brings responses of; returns the rows of all runs."""
+        spark, landed = batch.sparkSession, self.paths.state("landed")
+        batch.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
+        schema = T.StructType([*API_RESPONSES.fields, T.StructField("batch_id", T.LongType())])
+        responses = spark.read.schema(schema).parquet(landed).where(F.col("batch_id") <= batch_id)
+        touched = responses.where(F.col("batch_id") == batch_id).select("run_id").distinct()
+        mine = responses.drop("batch_id").join(touched, "run_id", "left_semi")
         judged = land.judge_pages(land.drop_superseded_rate_limits(mine)).drop("_v").checkpoint()
         accepted = judged.where(F.col("accepted") & F.col("run_ok")).select(*land.ACCEPTED_COLUMNS, "run_repo_id")
-        capped_now = merge.cap_commits(land.parse_commits(accepted), self.max_commits)
-        per_run = {
-            "capped": capped_now,
+        capped = merge.cap_commits(land.parse_commits(accepted), self.max_commits)
+        run_repo = accepted.where(F.col("endpoint") == "repository").select("run_id", F.col("run_repo_id").alias("repo_id"))
+        parsed = {
+            "capped": capped,
             "contributors": land.parse_contributors(accepted),
             "repositories": land.parse_repositories(accepted),
-            "log": merge.sync_log_rows(
-                accepted,
-                capped_now,
-                ts,
-                accepted.where(F.col("endpoint") == "repository").select(
-                    "run_id", F.col("run_repo_id").alias("repo_id")
-                ),
-            ),
-            # Landed shas of these runs already stored in the warehouse; a
-            # sha's presence there never changes, so each is probed once.
-            "stored_hits": merge.stored_shas(base["commits"], capped_now),
+            "log": merge.sync_log_rows(accepted, capped, ts, run_repo),
         }
-        state = _replace_runs(spark, self.paths, batch_id, touched, per_run)
-        capped = state["capped"]
-        people = merge.upsert_contributors(base["contributors"], state["contributors"]).checkpoint()
-        resolved = merge.attribute_commits(capped, people)
-        firsts = merge.first_landing_per_sha(resolved)
-        new_rows = firsts.join(state["stored_hits"].select("sha").distinct(), "sha", "left_anti").select(
-            *WAREHOUSE["commits"].fieldNames()[:-1], ts.alias("inserted_at")
-        )
-
-        # A sha keeps the inserted_at of the micro-batch that first wrote it.
-        if prev is not None:
-            earlier = read_output(spark, self.paths, "commits_appended", prev).select(
-                "sha", F.col("inserted_at").alias("_was")
-            )
-            new_rows = new_rows.join(earlier, "sha", "left").withColumn(
-                "inserted_at", F.coalesce("_was", "inserted_at")
-            ).drop("_was")
-        new_rows.write.mode("overwrite").parquet(self.paths.table("commits_appended", batch_id))
-        appended = spark.read.parquet(self.paths.table("commits_appended", batch_id))
-
-        repos = merge.upsert_repositories(base["repositories"], state["repositories"], ts)
-        repos = derived.touch_last_synced(repos, appended, ts)
-        if prev is not None:
-            # Rows whose values did not change keep the time they were last changed.
-            before = read_output(spark, self.paths, "repositories", prev)
-            value_cols = [c for c in WAREHOUSE["repositories"].fieldNames() if c != "last_synced_at"]
-            kept = before.select(
-                "id", F.struct(*[F.col(c) for c in value_cols]).alias("_v"), F.col("last_synced_at").alias("_was")
-            )
-            repos = (
-                repos.withColumn("_now", F.struct(*[F.col(c) for c in value_cols]))
-                .join(kept, "id", "left")
-                .withColumn(
-                    "last_synced_at",
-                    F.when(F.col("_now").eqNullSafe(F.col("_v")), F.col("_was")).otherwise(F.col("last_synced_at")),
-                )
-                .drop("_now", "_v", "_was")
-            )
-        repos.write.mode("overwrite").parquet(self.paths.table("repositories", batch_id))
-
-        stored_counts, stored_pairs = stored_commit_state(spark, self.paths, base["commits"])
-        summary = derived.refresh_summary_from_counts(base["contributor_summary"], people, stored_counts, appended)
-        summary.write.mode("overwrite").parquet(self.paths.table("contributor_summary", batch_id))
-
-        monthly = reports.monthly_from_pairs(stored_pairs.unionByName(reports.monthly_pairs(appended)))
-        monthly.write.mode("overwrite").parquet(self.paths.table("monthly_commits", batch_id))
-
-        earlier_log = read_output(spark, self.paths, "sync_log_appended", prev) if prev is not None else None
-        log = _stable_log_ids(state["log"], base["sync_log"], earlier_log)
-        log.write.mode("overwrite").parquet(self.paths.table("sync_log_appended", batch_id))
-
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").json(
-            f"{self.paths.marks}/batch_id={batch_id}"
-        )
-
-
-def _replace_runs(
-    spark: SparkSession, paths: StreamPaths, batch_id: int, touched: list[int], per_run: dict[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Write this batch's per-run results and return, per table, the newest results of every run.
-
-    Results are written under ``runs/<table>/batch_id=<id>`` and indexed by
-    (run_id, batch_id); a run's current rows are those of the newest batch
-    that touched it, so a run whose pages were all superseded by failures
-    ends up with no rows.
-    """
-    for name, df in per_run.items():
-        df.write.mode("overwrite").parquet(f"{paths.root}/runs/{name}/batch_id={batch_id}")
-    index = spark.createDataFrame([(r, batch_id) for r in touched], "run_id bigint, batch_id bigint")
-    index.write.mode("overwrite").parquet(f"{paths.root}/runs/_index/batch_id={batch_id}")
-    newest = (
-        spark.read.schema("run_id bigint, batch_id bigint")
-        .parquet(f"{paths.root}/runs/_index")
-        .where(F.col("batch_id") <= batch_id)
-        .groupBy("run_id")
-        .agg(F.max("batch_id").alias("batch_id"))
-    )
-    out = {}
-    for name, df in per_run.items():
-        schema = T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())])
-        rows = spark.read.schema(schema).parquet(f"{paths.root}/runs/{name}").where(F.col("batch_id") <= batch_id)
-        key = ["run_id", "batch_id"] if "run_id" in rows.columns else ["batch_id"]
-        if name == "stored_hits":
-            out[name] = rows.drop("batch_id")
-        else:
-            out[name] = rows.join(newest, key, "left_semi").drop("batch_id")
-    return out
-
-
-def _stable_log_ids(rows: DataFrame, stored: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Sync-log rows with ids: a run logged by an earlier micro-batch keeps its id and time,
-    a newly accepted run gets the next id after every id used so far, in run_id order."""
-    start = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(0))
-    if earlier is None:
-        return consecutive_ids(rows, ["run_id"], start)
-    old = earlier.select("run_id", F.col("id").alias("_old_id"), F.col("synced_at").alias("_old_ts"))
-    joined = rows.join(old, "run_id", "left")
-    top = F.greatest(start, F.coalesce(earlier.agg(F.max("id")).scalar(), F.lit(0)))
-    fresh = consecutive_ids(joined.where(F.col("_old_id").isNull()), ["run_id"], top)
-    kept = joined.where(F.col("_old_id").isNotNull()).withColumn("id", F.col("_old_id")).withColumn(
-        "synced_at", F.col("_old_ts")
-    )
-    cols = ["run_id", "id", "repo_id", "synced_at", "commits_fetched", "contributors_fetched"]
-    return kept.select(*cols).unionByName(fresh.select(*cols))
+        touched.write.mode("overwrite").parquet(f"{self.paths.state('runs')}/touched/batch_id={batch_id}")
+        for name, rows in parsed.items():
+            rows.write.mode("overwrite").parquet(f"{self.paths.state('runs')}/{name}/batch_id={batch_id}")
+        return {name: self._runs(spark, name, rows.schema, batch_id) for name, rows in parsed.items()}
+
+    def _runs(self, spark: SparkSession, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """The parsed rows of every run as of a micro-batch: those of the newest one that touched the run."""
+        folder, by_batch = self.paths.state("runs"), T.StructField("batch_id", T.LongType())
+        touched = spark.read.schema("run_id bigint, batch_id bigint").parquet(f"{folder}/touched")
+        newest = touched.where(F.col("batch_id") <= batch_id).groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
+        rows = spark.read.schema(T.StructType([*schema.fields, by_batch])).parquet(f"{folder}/{name}")
+        return rows.join(newest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
+
+    def _commit_changes(self, tables: _Tables, capped: DataFrame, people: DataFrame, batch_id: int, ts) -> Changes:
+        spark = capped.sparkSession
+        touched = spark.read.parquet(f"{self.paths.state('runs')}/touched/batch_id={batch_id}")
+        before = self._runs(spark, "capped", capped.schema, batch_id - 1)
+        listed = capped.join(touched, "run_id", "left_semi").select("sha")
+        no_longer = before.join(touched, "run_id", "left_semi").select("sha")
+        known = tables.own["contributors"] if tables.own_parts["contributors"] else people
+        was, now = merge.login_lookup(known), merge.login_lookup(people)
+        moved = was.unionByName(now).join(was.join(now, ["login", "contributor_id"]), "login", "left_anti")
+        renamed = before.join(moved, before["author_login"] == moved["login"], "left_semi").select("sha")
+        shas = listed.union(no_longer).union(renamed).distinct().checkpoint()
+
+        firsts = merge.first_landing_per_sha(merge.attribute_commits(capped.join(shas, "sha", "left_semi"), people))
+        stored = merge.stored_shas(tables.base["commits"], shas)
+        wanted = firsts.join(stored, "sha", "left_anti").withColumn("inserted_at", ts)
+        wanted = wanted.select(*WAREHOUSE["commits"].fieldNames()).checkpoint()
+        return tables.changes("commits", wanted, tables.own["commits"].join(shas, "sha", "left_semi"))
+
+    def _log_changes(self, spark: SparkSession, tables: _Tables, log: DataFrame, batch_id: int) -> Changes:
+        """A run keeps the id and the time it was first logged with."""
+        folder = self.paths.state("log_ids")
+        given = _read_if_there(spark, "run_id bigint, id bigint, synced_at timestamp, batch_id bigint", folder)
+        given = given.where(F.col("batch_id") < batch_id).drop("batch_id").checkpoint()
+        top = F.coalesce(tables.base["sync_log"].agg(F.max("id")).scalar(), F.lit(0))
+        top = F.greatest(top, F.coalesce(given.agg(F.max("id")).scalar(), F.lit(0)))
+        new = consecutive_ids(log.join(given, "run_id", "left_anti"), ["run_id"], top).select(*given.columns).checkpoint()
+        new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        wanted = log.drop("synced_at").join(given.unionByName(new), "run_id").select(*WAREHOUSE["sync_log"].fieldNames())
+        return tables.changes("sync_log", wanted.join(tables.base["sync_log"], "id", "left_anti"), tables.own["sync_log"])
+
+    def _repositories(self, tables: _Tables, snapshots: DataFrame, gained: DataFrame, ts) -> DataFrame:
+        """The repositories table; rows whose values did not change keep the time they were last changed."""
+        merged = merge.upsert_repositories(tables.base["repositories"], snapshots, ts)
+        values = F.struct(*[c for c in WAREHOUSE["repositories"].fieldNames() if c != "last_synced_at"])
+        before = tables.own["repositories"].select("id", values.alias("_was"), F.col("last_synced_at").alias("_then"))
+        kept = F.when(values.eqNullSafe(F.col("_was")), F.col("_then")).otherwise(F.col("last_synced_at"))
+        merged = merged.join(before, "id", "left").withColumn("last_synced_at", kept).drop("_was", "_then")
+        return derived.touch_last_synced(merged, gained, ts)
 
 
 def start_landing_stream(

@@ -7,9 +7,12 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from repolens.plans import load_jobs
-from repolens.streaming.landing_stream import StreamPaths, read_output, run_landing_stream
+from repolens.plans.sync import sync_landed_runs
+from repolens.sources.warehouse import last_step, load_tables, manifest
+from repolens.streaming.landing_stream import StreamPaths, _BatchWriter, read_output, run_landing_stream
 
 COMMIT_COLS = ["sha", "repo_id", "contributor_id", "author_name", "author_email", "message", "committed_at"]
 
@@ -96,3 +99,33 @@ def test_sync_log_one_row_per_run(spark, streamed, out_dir):
     stored_max = load_jobs.scan_table(spark, root, "sync_log").agg({"id": "max"}).first()[0]
     ids = [r.id for r in got.collect()]
     assert len(ids) == len(set(ids)) and min(ids) > stored_max
+
+
+def test_a_replayed_micro_batch_adds_nothing(spark, streamed):
+    root, paths, _ = streamed
+    version, step = manifest(spark, paths.sink)[0], last_step(spark, paths.sink, paths.job)
+    assert version == step + 1  # one version per micro-batch
+    _BatchWriter(root, paths, 1000)(spark.read.parquet(f"{paths.root}/landed/batch_id={step}"), step)
+    assert manifest(spark, paths.sink)[0] == version
+
+
+def test_a_batch_load_between_two_runs_of_the_stream_counts(spark, data_dir, out_dir):
+    """The stream appends to a warehouse that another job also loads."""
+    root = f"{data_dir}/sf0.001"
+    landing, warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"{out_dir}/warehouse"
+    files = split_landing(f"{root}/api_responses.parquet", tempfile.mkdtemp(prefix="run-", dir="/tmp"), 2)
+    paths = StreamPaths(f"{out_dir}/_checkpoint", f"{out_dir}/stream", warehouse)
+    os.link(files[0], f"{landing}/0.parquet")
+    run_landing_stream(spark, landing, root, paths)
+    sync_landed_runs(spark, f"{root}/api_responses.parquet", warehouse, warehouse)
+    loaded = load_tables(spark, warehouse)["commits"].count()
+    os.link(files[1], f"{landing}/1.parquet")
+    run_landing_stream(spark, landing, root, paths)
+    tables = load_tables(spark, warehouse)
+    assert tables["commits"].count() == loaded
+    counts = tables["commits"].where("contributor_id is not null").groupBy("contributor_id")
+    fresh = {r.contributor_id: r.n for r in counts.agg(F.countDistinct("sha").alias("n")).collect()}
+    added = load_jobs.insert_new_commits(spark, root).select("contributor_id").distinct().collect()
+    summary = {r.contributor_id: r.total_commits for r in tables["contributor_summary"].collect()}
+    assert added and all(summary[i] == fresh[i] for (i,) in added if i is not None)
+    assert tables["sync_log"].count() == tables["sync_log"].select("id").distinct().count()
