@@ -1,4 +1,4 @@
-"""Complete what is known of stored commits: committer dates, and authors found by their e-mail address."""
+"""What else is known of stored commits: committer dates, and authors found by their e-mail address."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolens.operators.commits import unique_commits
+from repolens.operators.quantiles import exact_quantiles
+
 
 def merge_committer_dates(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """(sha, committer_date) for every sha of either table; a stored date stays.
@@ -41,3 +44,39 @@ def authors_by_email(commits: DataFrame, contributors: DataFrame) -> DataFrame:
     )
     orphans = mailed.where("contributor_id IS NULL").select("sha", "repo_id", "address").distinct()
     return orphans.join(owners, "address").select("sha", "repo_id", "contributor_id")
+
+
+def commit_date_gaps(commits: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per repository, how many seconds its commits wait between being written and being applied.
+
+    A gap is the committer date minus the author date, negative where the
+    committer date is earlier; a commit without either date has none. ``later``
+    and ``earlier`` count gaps above and below 0. ``median_gap`` and ``p90_gap``
+    are the smallest gaps that 50 and 90 percent of all do not exceed.
+    """
+    dates = dates.groupBy("sha").agg(F.max("committer_date").alias("committer_date"))
+    gap = F.unix_micros("committer_date") - F.unix_micros("committed_at")
+    gaps = unique_commits(commits, "repo_id", "committed_at").join(dates, "sha", "left").select("repo_id", gap.alias("gap"))
+    gaps = gaps.checkpoint()
+    counts = gaps.groupBy("repo_id").agg(
+        F.count("*").alias("commits"),
+        F.count("gap").alias("with_gap"),
+        F.count_if(F.col("gap") > 0).alias("later"),
+        F.count_if(F.col("gap") < 0).alias("earlier"),
+    )
+    quantiles = exact_quantiles(gaps, "repo_id", "gap", {"median_gap": 50, "p90_gap": 90})
+    seconds = [(F.col(c) / 1e6).alias(c) for c in ("median_gap", "p90_gap")]
+    return counts.join(quantiles, "repo_id", "left").select(*counts.columns, *seconds)
+
+
+COMMIT_DATE_GAPS_SQL = """
+WITH c AS (SELECT sha, any_value(repo_id) AS repo_id, any_value(committed_at) AS committed_at FROM commits GROUP BY sha),
+d AS (SELECT sha, max(committer_date) AS committer_date FROM committer_dates GROUP BY sha),
+g AS (SELECT repo_id, epoch_us(committer_date) - epoch_us(committed_at) AS gap FROM c LEFT JOIN d USING (sha)),
+r AS (SELECT repo_id, gap, row_number() OVER (PARTITION BY repo_id ORDER BY gap NULLS LAST) AS place,
+             count(gap) OVER (PARTITION BY repo_id) AS n FROM g)
+SELECT repo_id, count(*) AS commits, count(gap) AS with_gap,
+       count(*) FILTER (gap > 0) AS later, count(*) FILTER (gap < 0) AS earlier,
+       min(gap) FILTER (place * 2 >= n) / 1e6 AS median_gap, min(gap) FILTER (place * 10 >= n * 9) / 1e6 AS p90_gap
+FROM r GROUP BY repo_id
+"""

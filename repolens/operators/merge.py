@@ -129,9 +129,12 @@ def resolve_authors(capped: DataFrame, contributors: DataFrame) -> DataFrame:
     )
 
 
-def first_landing_per_sha(resolved: DataFrame) -> DataFrame:
-    """For each sha the landed row with the smallest (run_id, page, pos)."""
-    carried = ["repo_id", "contributor_id", "author_name", "author_email", "message", "committed_at"]
+#: What a stored commit takes from its first landing.
+LANDED_COLUMNS = ["repo_id", "contributor_id", "author_name", "author_email", "message", "committed_at"]
+
+
+def first_landing_per_sha(resolved: DataFrame, carried: list[str] = LANDED_COLUMNS) -> DataFrame:
+    """For each sha the landed row with the smallest (run_id, page, pos), with its ``carried`` columns."""
     firsts = resolved.groupBy("sha").agg(F.min(F.struct("run_id", "page", "pos", *carried)).alias("_r"))
     return firsts.select("sha", *[F.col(f"_r.{c}").alias(c) for c in ["run_id", "page", "pos", *carried]])
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from repolens.operators import dashboard as dash
 from repolens.operators import derived, reports
 from repolens.session import scratch_path, use_checkpoints
-from repolens.sources.warehouse import load_tables, scan_table, write_table
+from repolens.sources.warehouse import load_tables, store_table
 
 VIEWS = {
     "vw_top_contributors": lambda t: reports.contributor_shares(t["contributors"], t["commits"]),
@@ -42,15 +42,20 @@ RETURN
   WITH c AS ({_UNIQUE_COMMITS}),
   per AS (
     SELECT contributor_id, count(*) AS k, min(committed_at) AS f, max(committed_at) AS l
-    FROM c WHERE contributor_id IS NOT NULL GROUP BY contributor_id),
+    FROM c WHERE contributor_id IS NOT NULL AND CASE WHEN n < 0 THEN raise_error('n must not be negative') ELSE true END
+    GROUP BY contributor_id),
   g AS (
     SELECT p.login, CAST(sum(k) AS BIGINT) AS total_commits, min(f) AS first_commit, max(l) AS latest_commit
     FROM per JOIN contributors p ON p.id = per.contributor_id GROUP BY p.login),
-  ranked AS (SELECT *, row_number() OVER (ORDER BY total_commits DESC, login) AS rn FROM g)
-  SELECT login, total_commits, first_commit, latest_commit FROM ranked
-  WHERE (CASE WHEN n < 0 THEN raise_error('n must not be negative') ELSE true END)
-    AND (n IS NULL OR rn <= n)
-  ORDER BY total_commits DESC, login
+  -- The first n of each of 256 groups of logins hold the first n of all.
+  placed AS (SELECT *, row_number() OVER (PARTITION BY pmod(hash(login), 256) ORDER BY total_commits DESC, login) AS place
+             FROM g),
+  ranked AS (SELECT *, row_number() OVER (ORDER BY total_commits DESC, login) AS rn FROM placed WHERE place <= n),
+  chosen AS (
+    SELECT login, total_commits, first_commit, latest_commit FROM ranked WHERE rn <= n
+    UNION ALL
+    SELECT login, total_commits, first_commit, latest_commit FROM g WHERE n IS NULL)
+  SELECT login, total_commits, first_commit, latest_commit FROM chosen ORDER BY total_commits DESC, login
 """,
     """
 CREATE OR REPLACE TEMPORARY FUNCTION get_commits_in_range(start_date DATE, end_date DATE)
@@ -128,10 +133,10 @@ def install_analytics(spark: SparkSession, root: str, out_root: str | None = Non
     out = out_root or scratch_path(spark, "analytics")
     t = load_tables(spark, root, ["contributor_summary", "contributors", "commits", "repositories", "languages"])
     summary = derived.backfill_contributor_summary(t["contributor_summary"], t["contributors"], t["commits"])
-    write_table(summary, out, "contributor_summary")
+    written = store_table(spark, summary, out, "contributor_summary")
     register_views(spark, t)
     register_functions(spark, t)
-    return scan_table(spark, out, "contributor_summary")
+    return written
 
 
 DATASETS = [

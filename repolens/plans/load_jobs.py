@@ -13,18 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import completion, derived, integrity, merge, monitoring, projects
+from repolens.operators import admission, completion, derived, integrity, merge, monitoring, projects
 from repolens.plans.sync import DEFAULT_RUN_TS, Landing, open_landing, rebuild_warehouse_from_landing
 from repolens.plans.sync import sync_landed_runs as _sync_landed_runs
+from repolens.schemas import WAREHOUSE
 from repolens.session import scratch_path, use_checkpoints
 from repolens.sources import landing as land
 from repolens.sources.warehouse import (
     load_tables,
     manifest,
     scan_table,
+    store_table,
     table_parts,
     table_path,
-    version_folder,
     write_table,
     write_version,
 )
@@ -39,19 +40,6 @@ def _out(spark: SparkSession, out_root: str | None, label: str) -> str:
     return out_root or scratch_path(spark, label)
 
 
-def _written(spark: SparkSession, df: DataFrame, out_root: str, name: str, mode: str = "overwrite") -> DataFrame:
-    """Write a table and read back what was written; a loaded warehouse gets it as its next version."""
-    current = manifest(spark, out_root)
-    if current is None:
-        write_table(df, out_root, name, mode=mode)
-        return scan_table(spark, out_root, name)
-    if mode == "append":
-        version = write_version(spark, out_root, {}, {name: (current[1].get(name, []), df)})
-        return spark.read.schema(df.schema).parquet(table_path(version_folder(out_root, version), name))
-    write_version(spark, out_root, {name: df})
-    return scan_table(spark, out_root, name)
-
-
 # ---------------------------------------------------------------- landing
 
 
@@ -72,20 +60,25 @@ def quarantine_bad_responses(spark: SparkSession, root: str, out_root: str | Non
     return spark.read.parquet(f"{out}/quarantine.parquet")
 
 
+def _endpoint(spark: SparkSession, root: str, name: str) -> Landing:
+    """The landing as far as one endpoint's rows depend on it: repository responses decide whether a run counts."""
+    return open_landing(spark, table_path(root, "api_responses"), endpoints=sorted({"repository", name}))
+
+
 def parse_repositories(spark: SparkSession, root: str) -> DataFrame:
-    return _landing(spark, root).repositories()
+    return _endpoint(spark, root, "repository").repositories()
 
 
 def parse_contributors(spark: SparkSession, root: str) -> DataFrame:
-    return _landing(spark, root).contributors()
+    return _endpoint(spark, root, "contributors").contributors()
 
 
 def parse_commits(spark: SparkSession, root: str) -> DataFrame:
-    return _landing(spark, root).commits()
+    return _endpoint(spark, root, "commits").commits()
 
 
 def parse_languages(spark: SparkSession, root: str) -> DataFrame:
-    return _landing(spark, root).languages()
+    return _endpoint(spark, root, "languages").languages()
 
 
 def cap_commits(spark: SparkSession, root: str, max_commits: int = 1000) -> DataFrame:
@@ -116,23 +109,23 @@ def _new_commit_rows(spark: SparkSession, root: str, batch: Landing, run_ts=DEFA
 def upsert_repositories(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     batch = _landing(spark, root)
     merged = merge.upsert_repositories(scan_table(spark, root, "repositories"), batch.repositories(), DEFAULT_RUN_TS)
-    return _written(spark, merged, _out(spark, out_root, "repositories"), "repositories")
+    return store_table(spark, merged, _out(spark, out_root, "repositories"), "repositories")
 
 
 def upsert_contributors(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     merged = _merged_contributors(spark, root, _landing(spark, root))
-    return _written(spark, merged, _out(spark, out_root, "contributors"), "contributors")
+    return store_table(spark, merged, _out(spark, out_root, "contributors"), "contributors")
 
 
 def insert_new_commits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Rows to append to commits; written (appended) to ``out_root``'s commits table."""
     rows = _new_commit_rows(spark, root, _landing(spark, root))
-    return _written(spark, rows, _out(spark, out_root, "commits"), "commits", mode="append")
+    return store_table(spark, rows, _out(spark, out_root, "commits"), "commits", mode="append")
 
 
 def upsert_languages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     merged = merge.upsert_languages(scan_table(spark, root, "languages"), _landing(spark, root).languages())
-    return _written(spark, merged, _out(spark, out_root, "languages"), "languages")
+    return store_table(spark, merged, _out(spark, out_root, "languages"), "languages")
 
 
 def append_sync_log(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -140,13 +133,15 @@ def append_sync_log(spark: SparkSession, root: str, out_root: str | None = None)
     rows = merge.append_sync_log(
         scan_table(spark, root, "sync_log"), batch.accepted, batch.capped(), DEFAULT_RUN_TS, batch.run_repo
     )
-    return _written(spark, rows, _out(spark, out_root, "sync_log"), "sync_log", mode="append")
+    return store_table(spark, rows, _out(spark, out_root, "sync_log"), "sync_log", mode="append")
 
 
 def touch_last_synced(spark: SparkSession, root: str) -> DataFrame:
     batch = _landing(spark, root)
     repos = merge.upsert_repositories(scan_table(spark, root, "repositories"), batch.repositories(), DEFAULT_RUN_TS)
-    return derived.touch_last_synced(repos, _new_commit_rows(spark, root, batch), DEFAULT_RUN_TS)
+    firsts = merge.first_landing_per_sha(batch.capped(), ["repo_id"])
+    new = firsts.join(merge.stored_shas(scan_table(spark, root, "commits"), firsts), "sha", "left_anti")
+    return derived.touch_last_synced(repos, new, DEFAULT_RUN_TS)
 
 
 def refresh_contributor_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -158,13 +153,13 @@ def refresh_contributor_summary(spark: SparkSession, root: str, out_root: str |
     summary = derived.refresh_contributor_summary(
         scan_table(spark, root, "contributor_summary"), people, scan_table(spark, root, "commits"), new_rows
     )
-    return _written(spark, summary, _out(spark, out_root, "summary"), "contributor_summary")
+    return store_table(spark, summary, _out(spark, out_root, "summary"), "contributor_summary")
 
 
 def backfill_contributor_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = load_tables(spark, root, ["contributor_summary", "contributors", "commits"])
     summary = derived.backfill_contributor_summary(t["contributor_summary"], t["contributors"], t["commits"])
-    return _written(spark, summary, _out(spark, out_root, "summary"), "contributor_summary")
+    return store_table(spark, summary, _out(spark, out_root, "summary"), "contributor_summary")
 
 
 def sync_run_report(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +223,7 @@ def store_committer_dates(spark: SparkSession, root: str, out_root: str | None =
     """Add the committer dates of landed commits to the stored ones; returns the new table."""
     landed = land.parse_committer_dates(_landing(spark, root).accepted)
     dates = completion.merge_committer_dates(scan_table(spark, root, "committer_dates"), landed)
-    return _written(spark, dates, _out(spark, out_root, "committer-dates"), "committer_dates")
+    return store_table(spark, dates, _out(spark, out_root, "committer-dates"), "committer_dates")
 
 
 def reattribute_commits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -241,7 +236,8 @@ def reattribute_commits(spark: SparkSession, root: str, out_root: str | None = N
     found = completion.authors_by_email(commits, people).checkpoint()
     owners = found.select("sha", F.col("contributor_id").alias("_found"))
     attributed = commits.join(owners, "sha", "left").withColumn("contributor_id", F.coalesce("contributor_id", "_found"))
-    _written(spark, attributed, _out(spark, out_root, "commits"), "commits")
+    # New commits refer to accounts that the same landing brought, so both tables change together.
+    _write_all(spark, {"contributors": people, "commits": attributed}, _out(spark, out_root, "commits"), ["contributors", "commits"])
     return found
 
 
@@ -259,6 +255,27 @@ def fork_families(spark: SparkSession, root: str) -> DataFrame:
     return projects.fork_families(scan_table(spark, root, "commits"), _landing(spark, root).commits())
 
 
+def import_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load existing tables into a new warehouse that keeps every rule of the schema.
+
+    The version also holds ``refused``: the rows set aside, each with the rule it broke.
+    """
+    use_checkpoints(spark)
+    tables = {}
+    for name in WAREHOUSE:  # read as stored: a column that is missing altogether gets its default
+        parts = table_parts(spark, root, name)
+        tables[name] = spark.read.parquet(*parts) if parts else scan_table(spark, root, name)
+    loaded, refused, report = admission.admit_tables(tables, DEFAULT_RUN_TS)
+    write_version(spark, _out(spark, out_root, "import"), loaded, side_outputs={"refused": refused})
+    return report
+
+
+def commit_date_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How long each repository's commits wait between being written and being applied."""
+    use_checkpoints(spark)
+    return completion.commit_date_gaps(scan_table(spark, root, "commits"), scan_table(spark, root, "committer_dates"))
+
+
 def rebuild_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _out(spark, out_root, "rebuild")
     return rebuild_warehouse_from_landing(spark, table_path(root, "api_responses"), root, out)
@@ -267,7 +284,7 @@ def rebuild_warehouse(spark: SparkSession, root: str, out_root: str | None = Non
 def repair_duplicate_commits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     use_checkpoints(spark)
     repaired = integrity.repair_duplicate_commits(scan_table(spark, root, "commits"))
-    return _written(spark, repaired, _out(spark, out_root, "commits"), "commits")
+    return store_table(spark, repaired, _out(spark, out_root, "commits"), "commits")
 
 
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out: str, names: list[str]) -> None:

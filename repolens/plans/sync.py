@@ -18,18 +18,19 @@ append would find them already stored.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.operators import derived, integrity, merge
+from repolens.operators.ids import consecutive_ids
 from repolens.operators.merge import ts_literal
 from repolens.schemas import WAREHOUSE
 from repolens.session import use_checkpoints
 from repolens.sources import landing as land
-from repolens.sources.warehouse import load_tables, manifest, table_parts, write_version
+from repolens.sources.warehouse import last_step, load_tables, manifest, read_parts, table_parts, write_version
 
 #: Run timestamp used when a caller gives none (the landing ends 2026-12-31).
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
@@ -68,10 +69,14 @@ class Landing:
         return merge.cap_commits(self.commits(), max_commits)
 
 
-def open_landing(spark: SparkSession, path: str, materialize: bool = False) -> Landing:
-    """Read and judge a landed batch; ``materialize`` checkpoints the judged pages once."""
+def open_landing(
+    spark: SparkSession, path: str, materialize: bool = False, endpoints: list[str] | None = None
+) -> Landing:
+    """Read and judge a landed batch, or only some endpoints of it; ``materialize`` checkpoints the judged pages once."""
     use_checkpoints(spark)
     raw = spark.read.schema(land.API_RESPONSES).parquet(path)
+    if endpoints:
+        raw = raw.where(F.col("endpoint").isin(endpoints))
     responses = land.drop_superseded_rate_limits(raw)
     judged = land.judge_pages(responses).drop("_v")
     if materialize:
@@ -287,25 +292,56 @@ def replay_landing(
     return BatchResult(new_tables, statuses, new_rows, log_rows)
 
 
+def _run_ranges(accepted: DataFrame, runs_per_step: int) -> list[int]:
+    """The last run of every step but the final one; a list as long as there are steps."""
+    runs = accepted.select("run_id").distinct()
+    placed = consecutive_ids(runs, ["run_id"], 0, "place")
+    return sorted(r.run_id for r in placed.where(F.col("place") % runs_per_step == 0).select("run_id").collect())
+
+
 def rebuild_warehouse_from_landing(
-    spark: SparkSession, landing_path: str, warehouse_root: str, out_root: str, max_commits: int | None = 1000
+    spark: SparkSession,
+    landing_path: str,
+    warehouse_root: str,
+    out_root: str,
+    max_commits: int | None = 1000,
+    runs_per_step: int = 1000,
 ) -> DataFrame:
-    """Replay every accepted landed run in run order and write the resulting warehouse.
+    """Replay every accepted landed run in run order and write the resulting warehouse to ``out_root``.
+
+    Each step applies the next ``runs_per_step`` runs as one version of the new
+    warehouse. A rebuild that was stopped continues after the last step it
+    completed when it is started again with the same folders.
 
     Returns the rows appended to commits: (sha, repo_id, contributor_id,
     inserted_at), inserted_at being the time of the run that stored the row.
     """
-    tables = load_tables(spark, warehouse_root)
+    job = f"rebuild from {landing_path}"
     batch = open_landing(spark, landing_path, materialize=True)
-    result = replay_landing(tables, batch, max_commits, materialize=True)
-    statuses = {name: df.checkpoint().drop("_status") for name, df in result.statuses.items()}
-    new_commits = result.new_commits.select(*WAREHOUSE["commits"].fieldNames())
-    commit_version(
-        spark,
-        warehouse_root,
-        out_root,
-        statuses,
-        {"commits": new_commits, "sync_log": result.new_sync_log},
-        {"quarantine": land.quarantine_bad_responses(batch.raw)},
-    )
-    return result.new_commits.select("sha", "repo_id", "contributor_id", "inserted_at")
+    done = last_step(spark, out_root, job)
+    if done is None and manifest(spark, out_root) is not None:
+        raise ValueError(f"{out_root} already holds a different warehouse")
+    given = table_parts(spark, warehouse_root, "commits")
+    for last in [*_run_ranges(batch.accepted, runs_per_step), 2**63 - 1]:
+        if done is not None and last <= done:
+            continue
+        begun = done is not None
+        root = out_root if begun else warehouse_root
+        in_step = (F.col("run_id") > (done if begun else -(2**63))) & (F.col("run_id") <= last)
+        part = replace(batch, accepted=batch.accepted.where(in_step))
+        result = replay_landing(load_tables(spark, root), part, max_commits, materialize=True)
+        new_commits = result.new_commits.select(*WAREHOUSE["commits"].fieldNames())
+        write_version(
+            spark,
+            out_root,
+            {name: df.checkpoint().drop("_status") for name, df in result.statuses.items()},
+            {
+                "commits": (table_parts(spark, root, "commits"), new_commits),
+                "sync_log": (table_parts(spark, root, "sync_log"), result.new_sync_log),
+            },
+            {} if begun else {"quarantine": land.quarantine_bad_responses(batch.raw)},
+            step=(job, last),
+        )
+        done = last
+    added = [part for part in table_parts(spark, out_root, "commits") if part not in given]
+    return read_parts(spark, "commits", added).select("sha", "repo_id", "contributor_id", "inserted_at")

@@ -193,3 +193,16 @@ def version_folder(root: str, version: int) -> str:
 def is_committed(spark: SparkSession, root: str) -> bool:
     """True when ``root`` holds at least one completely written warehouse version."""
     return manifest(spark, root) is not None
+
+
+def store_table(spark: SparkSession, df: DataFrame, out_root: str, name: str, mode: str = "overwrite") -> DataFrame:
+    """Write a table and read back what was written; a loaded warehouse gets it as its next version."""
+    current = manifest(spark, out_root)
+    if current is None:
+        write_table(df, out_root, name, mode=mode)
+        return scan_table(spark, out_root, name)
+    if mode == "append":
+        version = write_version(spark, out_root, {}, {name: (current[1].get(name, []), df)})
+        return spark.read.schema(df.schema).parquet(table_path(version_folder(out_root, version), name))
+    write_version(spark, out_root, {name: df})
+    return scan_table(spark, out_root, name)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from repolens.plans import load_jobs
+from repolens.plans import load_jobs, sync
 from repolens.sources.warehouse import is_committed, load_tables
 from test_landing import landed_rows
 
@@ -112,3 +112,27 @@ def test_rebuild_matches_run_by_run_replay(spark, case, out_dir):
     written = load_tables(spark, out_dir)
     for name in TABLE_NAMES:
         assert rows_of(written[name]) == dict_rows(final[name], written[name].columns), name
+
+
+def test_a_stopped_rebuild_continues_where_it_stopped(spark, case, out_dir, monkeypatch):
+    folder, tables, rows, *_ = case
+    final, appended = brute.replay_runs(tables, rows)
+    args = (spark, f"{folder}/api_responses.parquet", folder, out_dir)
+    real, steps = sync.write_version, []
+
+    def stopping(*a, **kw):
+        steps.append(kw["step"][1])
+        if len(steps) == 2:
+            raise RuntimeError("stopped")
+        return real(*a, **kw)
+
+    monkeypatch.setattr(sync, "write_version", stopping)
+    per_step = 1 + len({r["run_id"] for r in rows}) // 2
+    with pytest.raises(RuntimeError):
+        sync.rebuild_warehouse_from_landing(*args, runs_per_step=per_step)
+    got = sync.rebuild_warehouse_from_landing(*args, runs_per_step=per_step)
+    assert len(steps) == 3 and steps[1] == steps[2]
+    assert rows_of(got) == dict_rows(appended.values(), ["sha", "repo_id", "contributor_id", "inserted_at"])
+    written = load_tables(spark, out_dir)
+    for name in TABLE_NAMES:
+        assert rows_of(written[name]) == dict_rows(final[name], written[name].columns), name

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import as_rows, duck
-from repolens.operators import activity, dashboard, derived, integrity, projects, repo_reports, reports
+from repolens.operators import activity, completion, dashboard, derived, integrity, projects, repo_reports, reports
 from repolens.plans import load_jobs, report_jobs
 from repolens.sources import landing
 
@@ -47,6 +47,7 @@ CASES = [
     ),
     ("stale_repositories", report_jobs.stale_repositories, repo_reports.STALE_REPOSITORIES_SQL, False),
     ("repo_bus_factor", report_jobs.repo_bus_factor, projects.REPO_BUS_FACTOR_SQL, False),
+    ("commit_date_gaps", load_jobs.commit_date_gaps, completion.COMMIT_DATE_GAPS_SQL, False),
     ("check_unique", load_jobs.check_unique, integrity.CHECK_UNIQUE_SQL, False),
     ("check_foreign_keys", load_jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL, False),
 ]
