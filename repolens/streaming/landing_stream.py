@@ -99,6 +99,9 @@ class _Tables:
         A row keeps the time of the micro-batch that first wrote it (its last
         column for commits, ``synced_at`` for the log).
         """
+        wanted = wanted.checkpoint()
+        if not self.own_parts[name]:
+            return Changes([], wanted, wanted)
         key, stamp = {"commits": ("sha", "inserted_at"), "sync_log": ("id", "synced_at")}[name]
         values = F.struct(*[c for c in wanted.columns if c not in (key, stamp)])
         now = wanted.select(key, values.alias("_now"))
@@ -228,21 +231,28 @@ class _BatchWriter:
     def _commit_changes(self, tables: _Tables, capped: DataFrame, people: DataFrame, batch_id: int, ts) -> Changes:
         spark = capped.sparkSession
         touched = spark.read.parquet(f"{self.paths.state('runs')}/touched/batch_id={batch_id}")
-        before = self._runs(spark, "capped", capped.schema, batch_id - 1)
-        listed = capped.join(touched, "run_id", "left_semi").select("sha")
-        no_longer = before.join(touched, "run_id", "left_semi").select("sha")
-        known = tables.own["contributors"] if tables.own_parts["contributors"] else people
-        was, now = merge.login_lookup(known), merge.login_lookup(people)
-        moved = was.unionByName(now).join(was.join(now, ["login", "contributor_id"]), "login", "left_anti")
-        renamed = before.join(moved, before["author_login"] == moved["login"], "left_semi").select("sha")
-        shas = listed.union(no_longer).union(renamed).distinct().checkpoint()
+        shas = capped.join(touched, "run_id", "left_semi").select("sha")
+        if tables.own_parts["commits"]:
+            shas = shas.union(self._reopened(tables, capped, touched, people, batch_id))
+        shas = shas.distinct().checkpoint()
 
         firsts = merge.first_landing_per_sha(merge.attribute_commits(capped.join(shas, "sha", "left_semi"), people))
         stored = merge.stored_shas(tables.base["commits"], shas)
         wanted = firsts.join(stored, "sha", "left_anti").withColumn("inserted_at", ts)
-        wanted = wanted.select(*WAREHOUSE["commits"].fieldNames()).checkpoint()
+        wanted = wanted.select(*WAREHOUSE["commits"].fieldNames())
         return tables.changes("commits", wanted, tables.own["commits"].join(shas, "sha", "left_semi"))
 
+    def _reopened(
+        self, tables: _Tables, capped: DataFrame, touched: DataFrame, people: DataFrame, batch_id: int
+    ) -> DataFrame:
+        """Commits of earlier micro-batches whose answer may differ now: their run or their author's login changed."""
+        before = self._runs(capped.sparkSession, "capped", capped.schema, batch_id - 1)
+        no_longer = before.join(touched, "run_id", "left_semi").select("sha")
+        was, now = merge.login_lookup(tables.own["contributors"]), merge.login_lookup(people)
+        moved = was.unionByName(now).join(was.join(now, ["login", "contributor_id"]), "login", "left_anti")
+        renamed = before.join(moved, before["author_login"] == moved["login"], "left_semi").select("sha")
+        return no_longer.union(renamed)
+
     def _log_changes(self, spark: SparkSession, tables: _Tables, log: DataFrame, batch_id: int) -> Changes:
         """A run keeps the id and the time it was first logged with."""
         folder = self.paths.state("log_ids")
