@@ -1,13 +1,13 @@
-"""What else is known of stored commits: committer dates, and authors found by their e-mail address."""
+"""What else is known of stored commits: committer dates, repaired author dates, and authors found by e-mail address."""
 
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.operators.commits import unique_commits
+from repolens.operators.commits import unique_commits, utc_midnight
 from repolens.operators.quantiles import exact_quantiles
 
 
@@ -24,14 +24,18 @@ def merge_committer_dates(stored: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def mail_address() -> Column:
+    """A commit's author e-mail address without surrounding spaces and in ASCII lower case."""
+    return F.translate(F.trim("author_email"), ascii_uppercase, ascii_lowercase)
+
+
 def authors_by_email(commits: DataFrame, contributors: DataFrame) -> DataFrame:
     """(sha, repo_id, contributor_id) of unattributed commits whose e-mail address belongs to one known account.
 
     Addresses are compared without surrounding spaces and ignoring ASCII
     case. An address that commits of several accounts carry identifies nobody.
     """
-    address = F.translate(F.trim("author_email"), ascii_uppercase, ascii_lowercase)
-    mailed = commits.select("sha", "repo_id", "contributor_id", address.alias("address")).where("address <> ''")
+    mailed = commits.select("sha", "repo_id", "contributor_id", mail_address().alias("address")).where("address <> ''")
     owners = (
         mailed.where("contributor_id IS NOT NULL")
         .select("address", "contributor_id")
@@ -46,6 +50,38 @@ def authors_by_email(commits: DataFrame, contributors: DataFrame) -> DataFrame:
     return orphans.join(owners, "address").select("sha", "repo_id", "contributor_id")
 
 
+def repaired_dates(commits: DataFrame, dates: DataFrame) -> DataFrame:
+    """(sha, repo_id, old_date, new_date) of the commits whose author date is impossible.
+
+    A date is possible from 1971 up to a day after the commit was stored. An
+    impossible author date gives way to the committer date if that is possible
+    and else to NULL; a missing one is filled the same way.
+    """
+
+    def possible(name: str) -> Column:
+        latest = F.col("inserted_at") + F.expr("INTERVAL 24 HOURS")
+        return F.coalesce(F.col(name).between(utc_midnight("1971-01-01"), latest), F.lit(False))
+
+    wrong = unique_commits(commits.where(~possible("committed_at")), "repo_id", "committed_at", "inserted_at")
+    dates = dates.join(wrong, "sha", "left_semi").groupBy("sha").agg(F.max("committer_date").alias("committer_date"))
+    return (
+        wrong.join(dates, "sha", "left")
+        .withColumn("new_date", F.when(possible("committer_date"), F.col("committer_date")))
+        .where(~F.col("committed_at").eqNullSafe(F.col("new_date")))
+        .select("sha", "repo_id", F.col("committed_at").alias("old_date"), "new_date")
+    )
+
+
+REPAIRED_DATES_SQL = """
+WITH c AS (
+  SELECT DISTINCT sha, repo_id, committed_at AS old_date, inserted_at + INTERVAL 24 HOURS AS latest FROM commits
+), d AS (SELECT sha, max(committer_date) AS d FROM committer_dates GROUP BY sha)
+SELECT sha, repo_id, old_date, CASE WHEN d BETWEEN TIMESTAMP '1971-01-01' AND latest THEN d END AS new_date
+FROM c LEFT JOIN d USING (sha)
+WHERE (old_date BETWEEN TIMESTAMP '1971-01-01' AND latest) IS NOT TRUE AND old_date IS DISTINCT FROM new_date
+"""
+
+
 def commit_date_gaps(commits: DataFrame, dates: DataFrame) -> DataFrame:
     """Per repository, how many seconds its commits wait between being written and being applied.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import admission, completion, derived, integrity, merge, monitoring, projects
+from repolens.operators import admission, completion, derived, integrity, merge, monitoring, people, projects
 from repolens.plans.sync import DEFAULT_RUN_TS, Landing, open_landing, rebuild_warehouse_from_landing
 from repolens.plans.sync import sync_landed_runs as _sync_landed_runs
 from repolens.schemas import WAREHOUSE
@@ -276,6 +276,30 @@ def commit_date_gaps(spark: SparkSession, root: str) -> DataFrame:
     return completion.commit_date_gaps(scan_table(spark, root, "commits"), scan_table(spark, root, "committer_dates"))
 
 
+def repair_commit_dates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the commits with their impossible author dates replaced, and return what changed."""
+    use_checkpoints(spark)
+    commits = scan_table(spark, root, "commits")
+    changed = completion.repaired_dates(commits, scan_table(spark, root, "committer_dates")).checkpoint()
+    new = changed.select("sha", "new_date", F.lit(True).alias("_changed"))
+    date = F.when(F.col("_changed"), F.col("new_date")).otherwise(F.col("committed_at"))
+    repaired = commits.join(new, "sha", "left").withColumn("committed_at", date)
+    store_table(spark, repaired, _out(spark, out_root, "commits"), "commits")
+    return changed
+
+
+def resolve_people(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts and e-mail addresses by the person they belong to."""
+    use_checkpoints(spark)
+    return people.resolve_people(scan_table(spark, root, "commits"))
+
+
+def related_repositories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The repositories whose people overlap most with those of each repository."""
+    use_checkpoints(spark)
+    return people.related_repositories(scan_table(spark, root, "contributors"), scan_table(spark, root, "commits"), n)
+
+
 def rebuild_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _out(spark, out_root, "rebuild")
     return rebuild_warehouse_from_landing(spark, table_path(root, "api_responses"), root, out)
