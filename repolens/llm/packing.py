@@ -7,6 +7,11 @@ should be used so that the counts are met. The fractions are rounded down and
 the few pieces left over are packed greedily, longest first. Only the counts by
 length reach the driver; which piece goes where follows from the rank of the
 piece among those of its length.
+
+Pieces of more than half a sequence leave gaps where few short ones are there
+to fill them. If padding would take more than a small share of all sequences,
+as many such pieces as leave a gap are cut once more, and a second plan places
+all pieces.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.llm.words import Words, blocks, distinct, split_words
@@ -25,6 +30,12 @@ from repolens.session import checkpoint_root
 
 SEQUENCE = 2048
 
+#: Where a piece that leaves a gap is cut.
+HALF = SEQUENCE // 2
+
+#: Share of padding in a sequence, and in all of them together, from which on pieces are cut to avoid it.
+MOST_PADDING = 0.02
+
 #: Lengths are told apart to this many tokens, rounded up.
 STEP = 16
 
@@ -95,7 +106,11 @@ def _word_ids(tokenizer_json: str) -> WordIds:
 
 
 def pieces(docs: DataFrame, tokenizer_json: str, keep_ids: bool = False) -> DataFrame:
-    """Every document as pieces of at most one sequence, in order, with a checksum of their ids."""
+    """Every document as pieces of at most one sequence, in order, with a checksum of their ids.
+
+    Pieces between half a sequence and a whole one also have the checksums of
+    the two parts that a cut at ``HALF`` would make.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _word_ids(tokenizer_json)
@@ -108,9 +123,15 @@ def pieces(docs: DataFrame, tokenizer_json: str, keep_ids: bool = False) -> Data
                 start = (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * SEQUENCE
                 length = np.minimum(tokens[doc] - start, SEQUENCE)
                 low = (ends - tokens)[doc] + start
-                crc = [zlib.crc32(ids[a : a + n].astype("<u4")) for a, n in zip(low, length, strict=True)]
-                columns = [batch.column(0)[rows].take(pa.array(doc)), start, length, crc, tokens[doc]]
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+                stored = ids.astype("<u4", copy=False)
+                crc = [zlib.crc32(stored[a : a + n]) for a, n in zip(low, length, strict=True)]
+                head, tail = np.zeros((2, len(doc)), np.int64)
+                for i in np.flatnonzero((length > HALF) & (length < SEQUENCE)):
+                    middle = low[i] + HALF
+                    head[i] = zlib.crc32(stored[low[i] : middle])
+                    tail[i] = zlib.crc32(stored[middle : low[i] + length[i]])
+                columns = [batch.column(0)[rows].take(pa.array(doc)), start, length, crc, tokens[doc], head, tail]
+                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "head_crc32", "tail_crc32"]
                 if keep_ids:  # the pieces of a block follow each other without gaps
                     borders = np.append(low, len(ids)).astype(np.int32)
                     columns.append(pa.ListArray.from_arrays(pa.array(borders), pa.array(ids.astype(np.int32))))
@@ -118,7 +139,8 @@ def pieces(docs: DataFrame, tokenizer_json: str, keep_ids: bool = False) -> Data
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns]
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, head_crc32 long, tail_crc32 long"
+    schema += ", ids array<int>" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -184,6 +206,46 @@ def plan_sequences(histogram: dict[int, int]) -> list[tuple[int, tuple[int, ...]
     return plan
 
 
+def sizes_to_halve(plan: list[tuple[int, tuple[int, ...]]]) -> dict[int, int]:
+    """How many pieces of each length a second plan should cut at ``HALF``; none if this one pads little."""
+    full, half = SEQUENCE // STEP, HALF // STEP
+    padding = sum(repeats * (full - sum(mix)) for repeats, mix in plan)
+    cuts: dict[int, int] = {}
+    if padding > MOST_PADDING * full * sum(repeats for repeats, _ in plan):
+        for repeats, mix in plan:
+            if max(mix) > half and full - sum(mix) > MOST_PADDING * full:
+                cuts[max(mix)] = cuts.get(max(mix), 0) + repeats
+    return cuts
+
+
+def _ranked(cut: DataFrame, total: int) -> DataFrame:
+    """``cut`` with the rank of each piece, from 0, among those of its size."""
+    groups = max(1, total // RANKED_TOGETHER)
+    grouped = cut.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = grouped.groupBy("size", "part").count()
+    offsets = offsets.select("size", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("size", "part").orderBy("doc_id", "start", "ids_crc32")
+    ranked = grouped.withColumn("rank", F.row_number().over(within) - 1).join(offsets, ["size", "part"])
+    return ranked.withColumn("rank", F.col("rank") + F.col("earlier")).drop("part", "earlier")
+
+
+def _halved(ranked: DataFrame, cuts: dict[int, int], keep_ids: bool) -> DataFrame:
+    """The pieces, of each size the first ``cuts[size]`` cut at ``HALF``."""
+
+    def piece(start: Column, length: Column, crc: str, first: int) -> Column:
+        ids = [F.slice("ids", F.lit(first), length.cast("int")).alias("ids")] * keep_ids
+        return F.struct(start.alias("start"), length.alias("length"), F.col(crc).alias("ids_crc32"), *ids)
+
+    start, length = F.col("start"), F.col("length")
+    two = F.array(
+        piece(start, F.lit(HALF).cast("long"), "head_crc32", 1), piece(start + HALF, length - HALF, "tail_crc32", HALF + 1)
+    )
+    limit = F.create_map(*[F.lit(number) for pair in cuts.items() for number in pair])[F.col("size")]
+    parts = F.when(F.col("rank") < limit, two).otherwise(F.array(piece(start, length, "ids_crc32", 1)))
+    return ranked.select("doc_id", "doc_tokens", F.explode(parts).alias("piece")).select("doc_id", "doc_tokens", "piece.*")
+
+
 def packed(docs: DataFrame, tokenizer_json: str, keep_ids: bool = False) -> DataFrame:
     """One row per piece of a document: where it starts there, and in which sequence it lies at which offset.
 
@@ -196,8 +258,13 @@ def packed(docs: DataFrame, tokenizer_json: str, keep_ids: bool = False) -> Data
     size = F.ceil(F.col("length") / STEP).cast("int").alias("size")
     cut = pieces(docs, tokenizer_json, keep_ids).select("*", size).checkpoint()
     histogram = {r["size"]: r["count"] for r in cut.groupBy("size").count().collect()}  # 128 lengths at most
+    sequences = plan_sequences(histogram)
+    if cuts := sizes_to_halve(sequences):
+        cut = _halved(_ranked(cut, sum(histogram.values())), cuts, keep_ids).select("*", size).checkpoint()
+        histogram = {r["size"]: r["count"] for r in cut.groupBy("size").count().collect()}
+        sequences = plan_sequences(histogram)
     places, first, taken = [], 0, dict.fromkeys(histogram, 0)
-    for repeats, mix in plan_sequences(histogram):
+    for repeats, mix in sequences:
         for slot, length in enumerate(mix):
             places.append((length, taken[length], taken[length] + repeats, first, slot))
             taken[length] += repeats
@@ -206,15 +273,7 @@ def packed(docs: DataFrame, tokenizer_json: str, keep_ids: bool = False) -> Data
         places, "size int, from_rank long, to_rank long, first_sequence long, slot int"
     )
 
-    groups = max(1, sum(histogram.values()) // RANKED_TOGETHER)
-    grouped = cut.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
-    before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = grouped.groupBy("size", "part").count()
-    offsets = offsets.select("size", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("size", "part").orderBy("doc_id", "start", "ids_crc32")
-    ranked = grouped.withColumn("rank", F.row_number().over(within) - 1).join(offsets, ["size", "part"])
-    rank = F.col("rank") + F.col("earlier")
-    placed = ranked.withColumn("rank", rank).alias("r").join(
+    placed = _ranked(cut, sum(histogram.values())).alias("r").join(
         F.broadcast(plan).alias("p"),  # a few rows for each of the 128 lengths
         F.expr("r.size = p.size and r.rank >= p.from_rank and r.rank < p.to_rank"),
     )
