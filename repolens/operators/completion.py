@@ -24,9 +24,9 @@ def merge_committer_dates(stored: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def mail_address() -> Column:
-    """A commit's author e-mail address without surrounding spaces and in ASCII lower case."""
-    return F.translate(F.trim("author_email"), ascii_uppercase, ascii_lowercase)
+def mail_address(text: Column | str = "author_email") -> Column:
+    """An e-mail address, by default a commit author's, without surrounding spaces and in ASCII lower case."""
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 
 def authors_by_email(commits: DataFrame, contributors: DataFrame) -> DataFrame:

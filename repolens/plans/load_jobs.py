@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import admission, completion, derived, integrity, merge, monitoring, people, projects
+from repolens.operators import admission, completion, derived, erasure, integrity, merge, monitoring, people, projects, rewrites
 from repolens.plans.sync import DEFAULT_RUN_TS, Landing, open_landing, rebuild_warehouse_from_landing
 from repolens.plans.sync import sync_landed_runs as _sync_landed_runs
 from repolens.schemas import WAREHOUSE
@@ -311,11 +311,18 @@ def repair_duplicate_commits(spark: SparkSession, root: str, out_root: str | Non
     return store_table(spark, repaired, _out(spark, out_root, "commits"), "commits")
 
 
-def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out: str, names: list[str]) -> None:
-    """Write several tables; a loaded warehouse gets them together as its next version, or none of them."""
+def _write_all(
+    spark: SparkSession, tables: dict[str, DataFrame], out: str, names: list[str], side_outputs: dict[str, DataFrame] | None = None
+) -> None:
+    """Write several tables; a loaded warehouse gets them together as its next version, or none of them.
+
+    ``side_outputs`` are not warehouse tables; they lie in the same folder as the tables written.
+    """
     if manifest(spark, out) is not None:
-        write_version(spark, out, {name: tables[name] for name in names})
+        write_version(spark, out, {name: tables[name] for name in names}, side_outputs=side_outputs)
         return
+    for name, df in (side_outputs or {}).items():
+        df.write.mode("overwrite").parquet(table_path(out, name))
     for name in names:
         write_table(tables[name], out, name)
 
@@ -331,20 +338,63 @@ def delete_repositories(
     return report
 
 
+def _without_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """The contributor ids that have no row in the maintained summary."""
+    counted = tables["contributor_summary"].select(F.col("contributor_id").alias("id"))
+    return tables["contributors"].select("id").join(counted, "id", "left_anti")
+
+
 def delete_contributors(spark: SparkSession, root: str, ids: DataFrame | None = None, out_root: str | None = None) -> DataFrame:
     """Delete the given contributors (default: every id without a summary row)."""
     use_checkpoints(spark)
     tables = load_tables(spark, root)
-    if ids is None:
-        ids = tables["contributors"].select("id").join(
-            tables["contributor_summary"].select(F.col("contributor_id").alias("id")), "id", "left_anti"
-        )
-    new, report = integrity.delete_contributors(tables, ids)
+    new, report = integrity.delete_contributors(tables, _without_summary(tables) if ids is None else ids)
     report = report.checkpoint()
     _write_all(spark, new, _out(spark, out_root, "delete-contributors"), ["contributors", "commits"])
     return report
 
 
+def erase_people(spark: SparkSession, root: str, ids: DataFrame | None = None, out_root: str | None = None) -> DataFrame:
+    """Erase the people with the contributor ``id`` given (default: every id without a summary row); returns the new commits.
+
+    Besides the tables it writes ``api_responses``, the landing without these
+    people, to load from in future. The old landing and earlier versions of the
+    warehouse still name them until they are removed.
+    """
+    use_checkpoints(spark)
+    t = load_tables(spark, root, ["contributors", "commits", "contributor_summary"])
+    responses = scan_table(spark, root, "api_responses")
+    ids = (_without_summary(t) if ids is None else ids.select("id").distinct()).checkpoint()
+    known = erasure.identities_of(ids, t["contributors"], t["commits"], responses).checkpoint()
+    summary_ids = ids.select(F.col("id").alias("contributor_id"))
+    new = {
+        "contributors": t["contributors"].join(ids, "id", "left_anti"),
+        "contributor_summary": t["contributor_summary"].join(summary_ids, "contributor_id", "left_anti"),
+        "commits": erasure.erase_from_commits(t["commits"], known),
+    }
+    out = _out(spark, out_root, "erase-people")
+    _write_all(spark, new, out, list(new), {"api_responses": erasure.erase_from_responses(responses, known)})
+    return scan_table(spark, out, "commits")
+
+
+def prune_rewritten_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Take out stored commits that their repository's history no longer contains, and return which.
+
+    Those that another repository's history has are stored under that one.
+    ``pruned_commits`` keeps all of them as they were, with the run that showed it.
+    """
+    batch = open_landing(spark, table_path(root, "api_responses"), materialize=True, endpoints=["commits", "repository"])
+    commits = scan_table(spark, root, "commits")
+    listings = rewrites.complete_listings(batch.judged).checkpoint()
+    gone = rewrites.rewritten_commits(commits, batch.commits().select("run_id", "repo_id", "sha"), listings).checkpoint()
+    found = gone.select("sha", "run_id", "moved_to")
+    kept = commits.join(found, "sha", "left").where("run_id IS NULL OR moved_to IS NOT NULL")
+    kept = kept.withColumn("repo_id", F.coalesce("moved_to", "repo_id"))
+    taken = commits.join(found, "sha").dropDuplicates(["sha"])
+    _write_all(spark, {"commits": kept}, _out(spark, out_root, "prune"), ["commits"], {"pruned_commits": taken})
+    return gone
+
+
 def check_columns(spark: SparkSession, root: str) -> DataFrame:
     use_checkpoints(spark)
     return integrity.check_columns(load_tables(spark, root))

@@ -44,6 +44,13 @@ def _has_value(v: Column | str, path: str) -> Column:
     return got.isNotNull() & ~F.is_variant_null(got)
 
 
+def whole_value(body: Column) -> Column:
+    """The JSON value that a body consists of; NULL when it is none or text follows it."""
+    # In brackets, text after the JSON value makes the body invalid or a second element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def iso_instant(text: Column) -> Column:
     """An ISO-8601 text read as an instant honouring its offset (NULL when unreadable)."""
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
@@ -141,9 +148,7 @@ def judge_pages(responses: DataFrame) -> DataFrame:
     """
     page_w = Window.partitionBy("run_id", "endpoint", "page")
     listing = F.col("endpoint").isin("contributors", "commits")
-    # In brackets, text after the JSON value makes the body invalid or a second element.
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    parsed = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    parsed = whole_value(F.col("body"))
     shape_ok, elements = _body_checks(F.col("_v"), F.col("endpoint"))
 
     judged = (
