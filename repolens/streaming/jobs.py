@@ -21,9 +21,9 @@ def run(spark: SparkSession, root: str, out_root: str | None = None, **kw) -> St
     """Stream ``root``'s landed responses against ``root``'s warehouse into ``out_root``."""
     out = out_root or scratch_path(spark, "stream")
     paths = StreamPaths(checkpoint=f"{out}/_checkpoint", root=out)
-    landing = table_path(root, "api_responses")
-    folder, name = landing.rsplit("/", 1)
-    run_landing_stream(spark, folder, root, paths, file_glob=name, **kw)
+    folder, name = table_path(root, "api_responses").rsplit("/", 1)
+    # A plain path must be a folder to a stream; as a pattern it may also be a single file.
+    run_landing_stream(spark, f"{folder}/{{{name}}}", root, paths, file_glob="*", **kw)
     return paths
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from repolens.plans import load_jobs
 from repolens.plans.sync import sync_landed_runs
 from repolens.sources.warehouse import last_step, load_tables, manifest
+from repolens.streaming import jobs as stream_jobs
 from repolens.streaming.landing_stream import StreamPaths, _BatchWriter, read_output, run_landing_stream
 
 COMMIT_COLS = ["sha", "repo_id", "contributor_id", "author_name", "author_email", "message", "committed_at"]
@@ -129,3 +130,21 @@ def test_a_batch_load_between_two_runs_of_the_stream_counts(spark, data_dir, out
     summary = {r.contributor_id: r.total_commits for r in tables["contributor_summary"].collect()}
     assert added and all(summary[i] == fresh[i] for (i,) in added if i is not None)
     assert tables["sync_log"].count() == tables["sync_log"].select("id").distinct().count()
+
+
+@pytest.fixture(scope="module")
+def in_parts(data_dir):
+    """A folder of tables whose landing is a folder of part files, and where its streams keep their state."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(f"{data_dir}/sf0.001"):
+        if name != "api_responses.parquet":
+            os.symlink(f"{data_dir}/sf0.001/{name}", f"{root}/{name}")
+    os.mkdir(f"{root}/api_responses.parquet")
+    split_landing(f"{data_dir}/sf0.001/api_responses.parquet", f"{root}/api_responses.parquet", 3)
+    return root, tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def test_commits_of_a_landing_in_parts(spark, in_parts):
+    root, state = in_parts
+    want = rows(load_jobs.insert_new_commits(spark, root), COMMIT_COLS)
+    assert want and rows(stream_jobs.stream_commit_sync(spark, root, state), COMMIT_COLS) == want
