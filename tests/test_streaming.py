@@ -148,3 +148,10 @@ def test_commits_of_a_landing_in_parts(spark, in_parts):
     root, state = in_parts
     want = rows(load_jobs.insert_new_commits(spark, root), COMMIT_COLS)
     assert want and rows(stream_jobs.stream_commit_sync(spark, root, state), COMMIT_COLS) == want
+
+
+def test_summary_of_a_landing_in_parts(spark, in_parts):
+    root, state = in_parts
+    cols = ["contributor_id", "login", "total_commits"]
+    want = rows(load_jobs.refresh_contributor_summary(spark, root), cols)
+    assert want and rows(stream_jobs.stream_contributor_summary(spark, root, state), cols) == want
