@@ -155,3 +155,12 @@ def test_summary_of_a_landing_in_parts(spark, in_parts):
     cols = ["contributor_id", "login", "total_commits"]
     want = rows(load_jobs.refresh_contributor_summary(spark, root), cols)
     assert want and rows(stream_jobs.stream_contributor_summary(spark, root, state), cols) == want
+
+
+def test_months_of_a_landing_in_parts(spark, in_parts):
+    root, state = in_parts
+    got = {r.month: r.commit_count for r in stream_jobs.stream_monthly_commits(spark, root, state).collect()}
+    added = load_jobs.insert_new_commits(spark, root)
+    shas = load_tables(spark, root)["commits"].unionByName(added).select("sha", "committed_at").distinct()
+    want = shas.where("committed_at is not null").groupBy(F.date_trunc("month", "committed_at")).count()
+    assert got and sorted(got.values()) == sorted(r["count"] for r in want.collect())
