@@ -164,3 +164,10 @@ def test_months_of_a_landing_in_parts(spark, in_parts):
     shas = load_tables(spark, root)["commits"].unionByName(added).select("sha", "committed_at").distinct()
     want = shas.where("committed_at is not null").groupBy(F.date_trunc("month", "committed_at")).count()
     assert got and sorted(got.values()) == sorted(r["count"] for r in want.collect())
+
+
+def test_repositories_of_a_landing_in_parts(spark, in_parts):
+    root, state = in_parts
+    want = load_jobs.upsert_repositories(spark, root)
+    cols = [c for c in want.columns if c != "last_synced_at"]
+    assert rows(stream_jobs.stream_repository_upserts(spark, root, state), cols) == rows(want, cols) != []
