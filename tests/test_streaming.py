@@ -171,3 +171,10 @@ def test_repositories_of_a_landing_in_parts(spark, in_parts):
     want = load_jobs.upsert_repositories(spark, root)
     cols = [c for c in want.columns if c != "last_synced_at"]
     assert rows(stream_jobs.stream_repository_upserts(spark, root, state), cols) == rows(want, cols) != []
+
+
+def test_sync_log_of_a_landing_in_parts(spark, in_parts):
+    root, state = in_parts
+    cols = ["id", "repo_id", "commits_fetched", "contributors_fetched"]
+    want = rows(load_jobs.append_sync_log(spark, root), cols)
+    assert want and rows(stream_jobs.stream_sync_log(spark, root, state), cols) == want
