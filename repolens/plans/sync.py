@@ -35,6 +35,9 @@ from repolens.sources.warehouse import last_step, load_tables, manifest, read_pa
 #: Run timestamp used when a caller gives none (the landing ends 2026-12-31).
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
 
+#: Steps of a rebuild and the least runs of one. Each step reads the whole warehouse, so their number must not
+#: grow with the landing.
+REBUILD_STEPS, LEAST_RUNS = 4, 1000
 
 
 @dataclass
@@ -292,9 +295,11 @@ def replay_landing(
     return BatchResult(new_tables, statuses, new_rows, log_rows)
 
 
-def _run_ranges(accepted: DataFrame, runs_per_step: int) -> list[int]:
+def _run_ranges(accepted: DataFrame, runs_per_step: int | None) -> list[int]:
     """The last run of every step but the final one; a list as long as there are steps."""
     runs = accepted.select("run_id").distinct()
+    if runs_per_step is None:
+        runs_per_step = max(LEAST_RUNS, runs.count() // REBUILD_STEPS + 1)
     placed = consecutive_ids(runs, ["run_id"], 0, "place")
     return sorted(r.run_id for r in placed.where(F.col("place") % runs_per_step == 0).select("run_id").collect())
 
@@ -305,13 +310,14 @@ def rebuild_warehouse_from_landing(
     warehouse_root: str,
     out_root: str,
     max_commits: int | None = 1000,
-    runs_per_step: int = 1000,
+    runs_per_step: int | None = None,
 ) -> DataFrame:
     """Replay every accepted landed run in run order and write the resulting warehouse to ``out_root``.
 
     Each step applies the next ``runs_per_step`` runs as one version of the new
-    warehouse. A rebuild that was stopped continues after the last step it
-    completed when it is started again with the same folders.
+    warehouse; by default there are at most ``REBUILD_STEPS`` steps, each but the
+    last of at least ``LEAST_RUNS`` runs. A rebuild that was stopped continues after
+    the last step it completed when it is started again with the same folders.
 
     Returns the rows appended to commits: (sha, repo_id, contributor_id,
     inserted_at), inserted_at being the time of the run that stored the row.

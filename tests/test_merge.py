@@ -136,3 +136,11 @@ def test_a_stopped_rebuild_continues_where_it_stopped(spark, case, out_dir, monk
     written = load_tables(spark, out_dir)
     for name in TABLE_NAMES:
         assert rows_of(written[name]) == dict_rows(final[name], written[name].columns), name
+
+
+def test_a_rebuild_takes_few_steps_however_many_runs_landed(spark, monkeypatch):
+    monkeypatch.setattr(sync, "LEAST_RUNS", 10)
+    landed = lambda n: spark.range(n).selectExpr("id AS run_id")
+    assert sync._run_ranges(landed(8), None) == []
+    assert sync._run_ranges(landed(25), None) == [9, 19]
+    assert len(sync._run_ranges(landed(4000), None)) == sync.REBUILD_STEPS - 1
