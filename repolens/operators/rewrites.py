@@ -40,9 +40,11 @@ def rewritten_commits(commits: DataFrame, listed: DataFrame, listings: DataFrame
     own listing has it, NULL if there is none.
     """
     newest = listings.select("repo_id", F.col("run_id").alias("listing"))
-    current = listed.join(newest, "repo_id").where("run_id >= listing")
+    # Spark takes parsed pages for small and would broadcast their commits instead of one row per repository.
+    current = listed.join(F.broadcast(newest), "repo_id").where("run_id >= listing")
     # Every join on commits has the sha in its key, so a repository with most commits is spread over all tasks.
     old = unique_commits(commits, "repo_id", "inserted_at").join(listings, "repo_id").where("inserted_at < listed_at")
-    gone = old.join(current.select("repo_id", "sha"), ["repo_id", "sha"], "left_anti").select("sha", "repo_id", "run_id")
+    present = current.select("repo_id", "sha").hint("merge")
+    gone = old.join(present, ["repo_id", "sha"], "left_anti").select("sha", "repo_id", "run_id")
     elsewhere = current.where("run_id = listing").groupBy("sha").agg(F.min("repo_id").alias("moved_to"))
-    return gone.join(elsewhere, "sha", "left").select("sha", "repo_id", "run_id", "moved_to")
+    return gone.join(elsewhere.hint("merge"), "sha", "left").select("sha", "repo_id", "run_id", "moved_to")

@@ -387,7 +387,7 @@ def prune_rewritten_history(spark: SparkSession, root: str, out_root: str | None
     commits = scan_table(spark, root, "commits")
     listings = rewrites.complete_listings(batch.judged).checkpoint()
     gone = rewrites.rewritten_commits(commits, batch.commits().select("run_id", "repo_id", "sha"), listings).checkpoint()
-    found = gone.select("sha", "run_id", "moved_to")
+    found = gone.select("sha", "run_id", "moved_to").hint("merge")  # may be as many as the commits stored
     kept = commits.join(found, "sha", "left").where("run_id IS NULL OR moved_to IS NOT NULL")
     kept = kept.withColumn("repo_id", F.coalesce("moved_to", "repo_id"))
     taken = commits.join(found, "sha").dropDuplicates(["sha"])

@@ -110,6 +110,19 @@ def test_only_complete_listings_take_commits_out(spark, out_dir):
     assert as_rows(found.collect()) == as_rows([("x", 1, 2, 3), ("lost", 2, 4, None)])
 
 
+def test_commits_are_not_broadcast(spark, out_dir):
+    """Landed commits reach their stored copies by a shuffle, however small Spark takes them for."""
+    pages = [response(1, "repository", 1, repository(1)), response(1, "commits", 1, [commit("a"), commit("b")])]
+    landed(spark, out_dir, pages)
+    batch = open_landing(spark, f"{out_dir}/api_responses.parquet", materialize=True)
+    stored_commits = spark.createDataFrame([stored("a"), stored("c")], COMMITS)
+    listed, listings = batch.commits().select("run_id", "repo_id", "sha"), rewrites.complete_listings(batch.judged)
+    gone = rewrites.rewritten_commits(stored_commits, listed, listings)
+    plan = gone._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert joins and not [line for line in joins if "sha#" in line or "BuildLeft" in line]
+
+
 def mail(text):
     return "".join(c.lower() if c.isascii() else c for c in (text or "").strip(" "))
 
