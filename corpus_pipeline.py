@@ -43,9 +43,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
+    """Every document's tokens, with their place in training sequences."""
     small_batches(spark)
-    return packing.packed(docs, Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    return packing.packed(docs, Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"), keep_ids=True)
 
 
 STAGES = [

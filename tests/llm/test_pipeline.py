@@ -72,7 +72,9 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, texts, fold
     masked = {r.doc_id: r.text for r in stages["secrets"](spark, docs, root).collect()}
     assert "hunter2" not in masked.pop(303)
     assert masked == {i: t for i, t in texts[0].items() if i != 303}
-    assert ids(stages["packing"](spark, docs, root)) == set(texts[0])
+    packed = stages["packing"](spark, docs, root).collect()
+    assert {r.doc_id for r in packed} == set(texts[0])
+    assert all(len(r.ids) == r.length for r in packed)
 
 
 def test_without_labels_every_document_stays(spark, texts, folder):
