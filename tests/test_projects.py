@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime as dt
 
-from repolens.operators import completion, monitoring, projects
+from repolens.operators import completion, components, monitoring, projects
 from repolens.plans import analytics, load_jobs
 from repolens.schemas import COMMITS, CONTRIBUTORS
 from repolens.sources import warehouse
@@ -89,3 +90,10 @@ def test_commits_beyond_the_cap_are_stored_once(spark, data_dir, out_dir):
     assert load_jobs.parse_commits(spark, root).join(stored, "sha", "left_anti").isEmpty()
     assert added.count() == added.select("sha").distinct().count()
     assert load_jobs.load_capped_commits(spark, root, out_dir).isEmpty()
+
+
+def test_a_long_chain_of_links_is_one_component(spark):
+    name = random.Random(2).sample(range(10_000), 3_000)
+    links = spark.createDataFrame([*zip(name, name[1:]), (20_001, 20_000)], "a long, b long")
+    found = dict(rows(components.connected_components(links)))
+    assert found == {**dict.fromkeys(name, min(name)), 20_000: 20_000, 20_001: 20_000}
